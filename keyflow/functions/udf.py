@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,19 +32,23 @@ def register_id_hash(spark: SparkSession, name: str = "id_hash", factor: int = 2
 
 
 @F.pandas_udf(T.DoubleType())
-def merge_mean(sums: pd.Series, counts: pd.Series, nans: pd.Series) -> float:
-    """Merge (sum, count, NaN count) accumulators and return the mean.
+def merge_mean(sums: pd.Series, counts: pd.Series) -> float:
+    """Merge (sum, count) accumulators and return the mean; null when there were no values.
 
-    NaN if any value was NaN, null if there were no values.
+    A NaN result would reach Spark as null through Arrow, so callers apply the
+    NaN rule (any NaN input gives NaN) JVM-side, from the accumulated NaN count.
     """
-    if nans.sum() > 0:
-        return float("nan")
     n = counts.sum()
     if n == 0:
         return None
     return float(sums.sum()) / float(n)
 
 
+def mean_or_nan(nans, merged):
+    """NaN when any accumulated value was NaN, else the merged mean."""
+    return F.when(nans > 0, F.lit(float("nan"))).otherwise(merged)
+
+
 def accumulate(df: DataFrame, key: str, value: str, salts: int = ACCUMULATOR_SALTS, salt_by: str = "seq") -> DataFrame:
     """Partial (sum, count, NaN count) accumulators per (key, salt); built-in and map-side combined."""
     v = F.col(value)
@@ -59,31 +63,36 @@ def accumulate(df: DataFrame, key: str, value: str, salts: int = ACCUMULATOR_SAL
 
 def sensor_avg(df: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
     """Mean of ``value`` per ``key`` through the (sum, count) aggregate: table form."""
-    acc = accumulate(df, key, value)
-    return acc.groupBy(key).agg(
-        merge_mean(F.coalesce("acc_sum", F.lit(0.0)), "acc_count", "acc_nans").alias("avg_temp")
-    )
+    acc = accumulate(df, key, value).withColumn("key_nans", F.sum("acc_nans").over(Window.partitionBy(key)))
+    merged = acc.groupBy(key, "key_nans").agg(merge_mean(F.coalesce("acc_sum", F.lit(0.0)), "acc_count").alias("_m"))
+    return merged.select(key, mean_or_nan(F.col("key_nans"), F.col("_m")).alias("avg_temp"))
 
 
 def register_sensor_avg(spark: SparkSession, name: str = "merge_mean") -> str:
-    """Register the merging aggregate for SQL: ``name(acc_sum, acc_count, acc_nans)``."""
+    """Register the merging aggregate for SQL: ``name(acc_sum, acc_count)``."""
     spark.udf.register(name, merge_mean)
     return name
 
 
 # SQL form of the aggregate: accumulate per (id, salt), then merge per id.
 SENSOR_AVG_SQL = """
-SELECT id, {merge}(coalesce(acc_sum, 0D), acc_count, acc_nans) AS avg_temp
+SELECT id, CASE WHEN key_nans > 0 THEN double('NaN') ELSE merged END AS avg_temp
 FROM (
-  SELECT id,
-         pmod(xxhash64(seq), {salts}) AS salt,
-         sum(CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) THEN temperature END) AS acc_sum,
-         count(temperature) AS acc_count,
-         sum(CASE WHEN isnan(temperature) THEN 1 ELSE 0 END) AS acc_nans
-  FROM {view}
-  GROUP BY id, pmod(xxhash64(seq), {salts})
+  SELECT id, key_nans, {merge}(coalesce(acc_sum, 0D), acc_count) AS merged
+  FROM (
+    SELECT *, sum(acc_nans) OVER (PARTITION BY id) AS key_nans
+    FROM (
+      SELECT id,
+             pmod(xxhash64(seq), {salts}) AS salt,
+             sum(CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) THEN temperature END) AS acc_sum,
+             count(temperature) AS acc_count,
+             sum(CASE WHEN isnan(temperature) THEN 1 ELSE 0 END) AS acc_nans
+      FROM {view}
+      GROUP BY id, pmod(xxhash64(seq), {salts})
+    )
+  )
+  GROUP BY id, key_nans
 )
-GROUP BY id
 """
 
 
