@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.operators.ordered import Running, running_aggregates, with_recent_rows
+from keyflow.operators.ordered import BUCKET, Running, running_aggregates, with_order_buckets, with_previous_row
 
 # The rise rule's initial "last temperature" is the smallest positive double.
 MIN_POSITIVE_DOUBLE = 4.9e-324
@@ -27,8 +27,8 @@ def jump_alerts(
     """
     cols = list(dict.fromkeys([*order, *carry, key, "temperature"]))
     kept = readings.where(F.col("temperature").isNotNull()).select(*cols)
-    pairs = with_recent_rows(kept, [key], list(order), 2, ["temperature"], name="_pair")
-    prev = F.when(F.size("_pair") == 2, F.col("_pair")[0]["temperature"])
+    pairs = with_previous_row(kept, [key], list(order), ["temperature"], name="_prev")
+    prev = F.col("_prev.temperature")
     cur = F.col("temperature")
     alert = prev.isNotNull() & ~F.isnan(prev) & ~F.isnan(cur) & (F.abs(cur - prev) >= F.lit(threshold))
     return pairs.where(alert).select(*carry, key, prev.alias("previous_temperature"), "temperature")
@@ -54,14 +54,16 @@ def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> Dat
     usable = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")).select(
         "seq", key, "ts", "temperature"
     )
-    paired = with_recent_rows(usable, [key], ["ts", "seq"], 2, ["temperature"], name="_pair", rn="_rn")
-    prev = F.when(F.size("_pair") == 2, F.col("_pair")[0]["temperature"]).otherwise(F.lit(MIN_POSITIVE_DOUBLE))
+    # Both ordered scans below run in (ts, seq) order and share one bucketing.
+    usable = with_order_buckets(usable, "ts")
+    paired = with_previous_row(usable, [key], ["ts", "seq"], ["temperature"], name="_prev")
+    prev = F.coalesce(F.col("_prev.temperature"), F.lit(MIN_POSITIVE_DOUBLE))
     cur = F.col("temperature")
     marked = paired.select(
         key,
         "ts",
         "seq",
-        "_rn",
+        BUCKET,
         F.when(cur > prev, 1).when(cur < prev, -1).otherwise(0).alias("_dir"),
     )
     # Segment number: count of falls up to and including the row.

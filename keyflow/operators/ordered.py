@@ -6,11 +6,12 @@ The functions here split the order column into ranges ("buckets") instead:
 
 1. ``with_order_buckets`` cuts the leading order column into equal-width ranges,
    sized from the row count, so a bucket holds a bounded number of rows.
-2. Each (key, bucket) is reduced to a partial aggregate with map-side combining.
-3. A window over that small per-bucket table gives every bucket the aggregate of
+2. A window over (key, bucket), whose partitions are bounded by the bucket
+   size, computes the running values inside each bucket; the last row of each
+   bucket holds the bucket's total.
+3. A window over that small table of totals gives every bucket the aggregate of
    all earlier buckets of its key (its "carry").
-4. The rows are joined to their carry and finished by a window over
-   (key, bucket), whose partitions are bounded by the bucket size.
+4. The carries join back on (key, bucket) and combine with the local values.
 
 Without keys (a global prefix such as a watermark) the bucket table has at most
 ``max_buckets`` rows, which is the proven bound that allows broadcasting it.
@@ -76,6 +77,7 @@ def with_order_buckets(
 
 
 def _partial(kind: str, expr: Column) -> Column:
+    """The aggregate function of a running kind (sum, max or min)."""
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](expr)
 
 
@@ -102,38 +104,58 @@ def running_aggregates(
     Exact: the result equals ``agg.over(Window.partitionBy(keys).orderBy(order)
     .rowsBetween(unboundedPreceding, 0 or -1))`` whenever ``order`` is unique
     within a key, but no task ever holds more than about one bucket of a key.
+
+    Plan: one window over (key, bucket) computes the local running values and
+    marks each bucket's last row, whose inclusive values are the bucket's totals.
+    A window over the small totals table turns them into carries, which join back
+    on (key, bucket); the large side is already partitioned that way, so only the
+    totals move. Window aggregates work for any orderable type, structs included.
     """
     keys = list(keys)
     order = list(order)
-    data = with_order_buckets(df, order[0], rows_per_bucket, max_buckets)
+    # A bucket column already present (from an earlier scan in the same order) is
+    # reused, which saves a statistics pass over the upstream plan.
+    reuse = BUCKET in df.columns
+    data = df if reuse else with_order_buckets(df, order[0], rows_per_bucket, max_buckets)
     part = keys + [BUCKET]
 
-    partials = {}
+    totals_of = {}
     for i, spec in enumerate(specs):
-        partials.setdefault((spec.kind, str(spec.expr)), (f"_kf_p{i}", spec))
-    per_bucket = data.groupBy(*part).agg(
-        *[_partial(spec.kind, spec.expr).alias(col) for col, spec in partials.values()]
+        totals_of.setdefault((spec.kind, str(spec.expr)), (f"_kf_t{i}", spec))
+    inside = Window.partitionBy(*part).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    local = data.select(
+        "*",
+        *[_partial(spec.kind, spec.expr).over(upto).alias(col) for col, spec in totals_of.values()],
+        *[
+            _partial(spec.kind, spec.expr).over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_kf_x{i}")
+            for i, spec in enumerate(specs)
+            if not spec.inclusive
+        ],
+        F.lead(F.lit(1)).over(inside).isNull().alias("_kf_last"),
     )
     before = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carries = per_bucket.select(
+    carries = local.where("_kf_last").select(
         *part,
-        *[_partial(spec.kind, F.col(col)).over(before).alias(f"{col}_carry") for col, spec in partials.values()],
+        *[_partial(spec.kind, F.col(col)).over(before).alias(f"{col}_carry") for col, spec in totals_of.values()],
     )
     if not keys:
         # At most max_buckets rows: small by construction.
         carries = F.broadcast(carries)
-    joined = data.join(carries, on=part, how="inner")
-
-    inside = Window.partitionBy(*part).orderBy(*order)
-    out = joined
-    for spec in specs:
-        col, _ = partials[(spec.kind, str(spec.expr))]
-        frame = inside.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
-        local = _partial(spec.kind, spec.expr).over(frame)
-        out = out.withColumn(spec.name, _combine(spec.kind, F.col(f"{col}_carry"), local))
-    drop = [f"{col}_carry" for col, _ in partials.values()] + [BUCKET]
+    out = local.join(carries, on=part, how="inner")
+    for i, spec in enumerate(specs):
+        col, _ = totals_of[(spec.kind, str(spec.expr))]
+        mine = F.col(col) if spec.inclusive else F.col(f"_kf_x{i}")
+        out = out.withColumn(spec.name, _combine(spec.kind, F.col(f"{col}_carry"), mine))
+    drop = (
+        [col for col, _ in totals_of.values()]
+        + [f"{col}_carry" for col, _ in totals_of.values()]
+        + [f"_kf_x{i}" for i, spec in enumerate(specs) if not spec.inclusive]
+        + ["_kf_last"]
+        + ([] if reuse else [BUCKET])
+    )
     return out.drop(*drop)
 
 
@@ -142,6 +164,19 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return running_aggregates(df, keys, order, [Running(name, "sum", F.lit(1).cast("long"))])
 
 
+def with_previous_row(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], name: str = "_kf_prev"
+) -> DataFrame:
+    """Add ``name``: the key's previous row in ``order`` as a struct (null for the first row).
+
+    The previous row is the maximum of ``struct(order..., fields...)`` over all
+    earlier rows of the key, so it comes from the same bucketed scan as a running
+    aggregate: one shuffle, no row numbers and no copied rows.
+    """
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(f) for f in fields])
+    return running_aggregates(df, keys, order, [Running(name, "max", packed, inclusive=False)])
+
+
 def with_recent_rows(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import Running, running_aggregates, with_recent_rows
+from keyflow.operators.ordered import Running, running_aggregates, with_order_buckets, with_previous_row
 from keyflow.operators.running import has_value
 
 
@@ -119,12 +119,13 @@ def session_int_sum(readings: DataFrame, gap: int = 60) -> DataFrame:
     numbers from a running sum of boundaries, and the sessions themselves from a
     grouped aggregate, so a sensor that never pauses is still split across tasks.
     """
-    rows = readings.select("seq", "id", "ts", "temperature")
-    paired = with_recent_rows(rows, ["id"], ["ts", "seq"], 2, ["ts"], name="_pair")
-    prev_ts = F.when(F.size("_pair") == 2, F.col("_pair")[0]["ts"])
+    # Both ordered scans below run in (ts, seq) order and share one bucketing.
+    rows = with_order_buckets(readings.select("seq", "id", "ts", "temperature"), "ts")
+    paired = with_previous_row(rows, ["id"], ["ts", "seq"], [], name="_prev")
+    prev_ts = F.col("_prev._o0")
     starts = paired.withColumn(
         "_new", F.when(prev_ts.isNull() | (F.col("ts") - prev_ts > gap), 1).otherwise(0).cast("long")
-    ).drop("_pair", "_kf_rn")
+    ).drop("_prev")
     numbered = running_aggregates(starts, ["id"], ["ts", "seq"], [Running("_session", "sum", F.col("_new"))])
     t = F.col("temperature")
     return numbered.groupBy("id", "_session").agg(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import split_every, trim_blanks
+from keyflow.functions.text import split_every
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -35,28 +35,51 @@ def drop_trailing_cr(value: Column) -> Column:
     return F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
-def parse_fields(text: Column, delimiter: Column | str) -> dict[str, Column]:
-    """Columns describing one reading text: fields, typed values and the failure reason.
+def parse_reading_text(df: DataFrame, text: Column, delimiter: Column | str) -> DataFrame:
+    """Add ``_kf_id``, ``_kf_ts`` (long), ``_kf_temp`` (double) and ``_kf_reason`` (null when good).
 
-    Returns a dict with ``id``, ``ts`` (long), ``temperature`` (double) and
-    ``reason`` (null for a good reading).
+    Built as successive projections so the split fields are computed once per
+    row: Spark keeps a projection whose expensive outputs are used several times
+    instead of inlining them into every use.
     """
-    fields = F.transform(split_every(text, delimiter), lambda f: trim_blanks(f))
-    n = F.size(fields)
-    f1 = F.get(fields, 0)
-    f2 = F.get(fields, 1)
-    f3 = F.get(fields, 2)
-    ts = F.when(f2.rlike(INTEGER_PATTERN), f2.try_cast("long"))
-    temp = F.when(f3.rlike(DECIMAL_PATTERN), f3.try_cast("double"))
+    fields = F.transform(split_every(text, delimiter), lambda f: F.trim(f, F.lit(" \t")))
+    staged = df.withColumn("_kf_fields", fields).withColumn("_kf_blank", text.rlike(r"^[ \t]*\z"))
+    staged = staged.select(
+        "*",
+        F.size("_kf_fields").alias("_kf_n"),
+        F.get("_kf_fields", 0).alias("_kf_f1"),
+        F.get("_kf_fields", 1).alias("_kf_f2"),
+        F.get("_kf_fields", 2).alias("_kf_f3"),
+    ).drop("_kf_fields")
+    f2, f3 = F.col("_kf_f2"), F.col("_kf_f3")
+    staged = staged.select(
+        "*",
+        F.when(f2.rlike(INTEGER_PATTERN), f2.try_cast("long")).alias("_kf_ts"),
+        F.when(f3.rlike(DECIMAL_PATTERN), f3.try_cast("double")).alias("_kf_temp"),
+    )
+    temp = F.col("_kf_temp")
     finite = temp.isNotNull() & ~F.isnan(temp) & (F.abs(temp) != F.lit(float("inf")))
     reason = (
-        F.when(text.rlike(r"^[ \t]*\z"), F.lit(BLANK))
-        .when(n < 3, F.lit(TOO_FEW_FIELDS))
-        .when(f1 == F.lit(""), F.lit(EMPTY_ID))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        F.when(F.col("_kf_blank"), F.lit(BLANK))
+        .when(F.col("_kf_n") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_kf_f1") == F.lit(""), F.lit(EMPTY_ID))
+        .when(F.col("_kf_ts").isNull(), F.lit(BAD_TIMESTAMP))
         .when(~finite, F.lit(BAD_TEMPERATURE))
     )
-    return {"id": f1, "ts": ts, "temperature": temp, "reason": reason}
+    return staged.withColumn("_kf_reason", reason).withColumnRenamed("_kf_f1", "_kf_id").drop(
+        "_kf_blank", "_kf_n", "_kf_f2", "_kf_f3"
+    )
+
+
+def _finish(parsed: DataFrame, reason: Column, ts_name: str) -> DataFrame:
+    good = reason.isNull()
+    return parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_kf_")],
+        F.when(good, F.col("_kf_id")).alias("id"),
+        F.when(good, F.col("_kf_ts")).alias(ts_name),
+        F.when(good, F.col("_kf_temp")).alias("temperature"),
+        reason.alias("reason"),
+    )
 
 
 def line_delimiter(file_name: Column) -> Column:
@@ -71,20 +94,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (null for good lines). Nothing is dropped or deduplicated.
     """
     text = drop_trailing_cr(F.col("value"))
-    parsed = parse_fields(text, line_delimiter(F.col("file_name")))
-    good = parsed["reason"].isNull()
-    return lines.select(
-        "*",
-        F.when(good, parsed["id"]).alias("id"),
-        F.when(good, parsed["ts"]).alias("ts"),
-        F.when(good, parsed["temperature"]).alias("temperature"),
-        parsed["reason"].alias("reason"),
-    ).withColumn("rt", F.timestamp_seconds("ts"))
+    parsed = parse_reading_text(lines, text, line_delimiter(F.col("file_name")))
+    return _finish(parsed, F.col("_kf_reason"), "ts").withColumn("rt", F.timestamp_seconds("ts"))
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per topic record (topic, partition, offset); redeliveries are identical copies."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """One row per topic record (topic, partition, offset).
+
+    A redelivery is the same record again, identical in every column, so
+    ``distinct`` removes it; it groups on the columns alone and runs as a hash
+    aggregate with map-side combining (keeping the first copy of binary and
+    string columns would force a sort-based aggregate).
+    """
+    return records.distinct()
 
 
 def decode_topic(records: DataFrame) -> DataFrame:
@@ -95,20 +117,13 @@ def decode_topic(records: DataFrame) -> DataFrame:
     records, null for good ones.
     """
     text = F.col("value").cast("string")
-    parsed = parse_fields(text, ",")
+    parsed = parse_reading_text(records, text, ",")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.expr("is_valid_utf8(CAST(value AS STRING))"), F.lit("invalid_utf8"))
-        .otherwise(parsed["reason"])
+        .otherwise(F.col("_kf_reason"))
     )
-    good = reason.isNull()
-    return records.select(
-        "*",
-        F.when(good, parsed["id"]).alias("id"),
-        F.when(good, parsed["ts"]).alias("ts_ms"),
-        F.when(good, parsed["temperature"]).alias("temperature"),
-        reason.alias("reason"),
-    ).withColumn("rt", F.timestamp_millis("ts_ms"))
+    return _finish(parsed, reason, "ts_ms").withColumn("rt", F.timestamp_millis("ts_ms"))
 
 
 def good_topic_readings(topic: DataFrame) -> DataFrame:
