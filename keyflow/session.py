@@ -9,7 +9,6 @@ private temporary folder.
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
 
@@ -34,29 +33,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "keyfl
     return spark
 
 
-_SHIPPED: set[str] = set()
-
-
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: event times are UTC, and Python workers can
-    import this package (shipped once per application, like ``--py-files``)."""
+    """Settings every job relies on: event times are UTC, and Python code of this
+    package reaches every Python process Spark starts.
+
+    Functions and classes of the package are serialized by value, so executors
+    and the driver-side runners of streaming sources and stateful processors do
+    not need the package installed.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    ship_package(spark)
+    ship_package()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Add a zip of this package to the application so executors can import it."""
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="keyflow-pyfiles-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "keyflow"), "zip", root_dir=os.path.dirname(package_dir), base_dir="keyflow"
-    )
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+def ship_package() -> None:
+    """Serialize this package's functions and classes by value when Spark pickles them."""
+    import keyflow
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(keyflow)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
