@@ -10,22 +10,37 @@ inside each range, so it never runs in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Running, running_aggregates
 from keyflow.operators.running import has_value
-from keyflow.operators.windows import window_start
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
-def with_watermark_before(readings: DataFrame, delay_ms: int = 2000, name: str = "wm_before_ms") -> DataFrame:
-    """Add the watermark in force just before each record, in epoch milliseconds."""
+def with_watermark_before(
+    readings: DataFrame,
+    delay_ms: int = 2000,
+    name: str = "wm_before_ms",
+    event_ms: Column | None = None,
+    order: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Add the watermark in force just before each record, in epoch milliseconds.
+
+    ``event_ms`` is the event time in milliseconds (default ``ts * 1000``) and
+    ``order`` the arrival order (default ``seq``; its first column numeric).
+    """
+    event = event_ms if event_ms is not None else F.col("ts") * 1000
     out = running_aggregates(
-        readings, [], ["seq"], [Running("_kf_max_ts", "max", F.col("ts"), inclusive=False)]
+        readings.withColumn("_kf_event_ms", event),
+        [],
+        list(order),
+        [Running("_kf_max_ms", "max", F.col("_kf_event_ms"), inclusive=False)],
     )
-    return out.withColumn(name, (F.col("_kf_max_ts") * 1000 - F.lit(delay_ms)).cast("long")).drop("_kf_max_ts")
+    return out.withColumn(name, (F.col("_kf_max_ms") - F.lit(delay_ms)).cast("long")).drop("_kf_max_ms", "_kf_event_ms")
 
 
 def watermark_trace(readings: DataFrame, delay_ms: int = 2000) -> DataFrame:
@@ -44,12 +59,19 @@ def lateness_class(wm: Column, last_ms: Column, lateness_ms: int) -> Column:
 
 
 def with_lateness(
-    readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000
+    readings: DataFrame,
+    size: int = 15,
+    delay_ms: int = 2000,
+    lateness_ms: int = 60000,
+    event_ms: Column | None = None,
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """Add ``window_start`` (epoch seconds, as ``_ws``) and the record's lateness ``class``."""
-    marked = with_watermark_before(readings, delay_ms, "_wm")
-    ws = window_start("ts", size)
-    last_ms = (ws + size) * 1000 - 1
+    """Add ``_ws`` (window start, epoch ms) and the record's lateness ``class``."""
+    event = event_ms if event_ms is not None else F.col("ts") * 1000
+    marked = with_watermark_before(readings, delay_ms, "_wm", event, order)
+    size_ms = size * 1000
+    ws = event - F.pmod(event, F.lit(size_ms))
+    last_ms = ws + size_ms - 1
     return marked.withColumn("_ws", ws).withColumn("class", lateness_class(F.col("_wm"), last_ms, lateness_ms))
 
 
@@ -57,7 +79,7 @@ def late_row_classes(readings: DataFrame, size: int = 15, delay_ms: int = 2000,
     """Classify every record as on_time, late or too_late for its event-time window."""
     rows = readings.select("seq", "id", "ts")
     return with_lateness(rows, size, delay_ms, lateness_ms).select(
-        "seq", "id", "ts", F.timestamp_seconds("_ws").alias("window_start"), "class"
+        "seq", "id", "ts", F.timestamp_millis("_ws").alias("window_start"), "class"
     )
 
 
@@ -67,28 +89,35 @@ def too_late_rows(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lat
     return with_lateness(readings, size, delay_ms, lateness_ms).where(F.col("class") == TOO_LATE).select(*cols)
 
 
-def min_window_firings(classified: DataFrame) -> DataFrame:
+def min_window_firings(
+    classified: DataFrame, order: Sequence[str] = ("seq",), fields: Sequence[str] = ("seq", "ts")
+) -> DataFrame:
     """Firings of a coldest-record window given classified records.
 
-    Input: records with ``id, seq, ts, temperature, _ws, class``. A window with
-    on-time records fires once with the coldest of them (when the watermark
-    passes its end, or at end of input); every late record then fires it again at
-    once, with the coldest of everything joined so far. Records with null or NaN
-    temperature and too-late records never join. One window pass per
+    Input: records with ``id``, ``temperature``, the ``order`` and ``fields``
+    columns, ``_ws`` and ``class``. A window with on-time records fires once
+    with the coldest of them (when the watermark passes its end, or at end of
+    input); every late record then fires it again at once, with the coldest of
+    everything joined so far. Ties go to the earliest arrival. Records with null
+    or NaN temperature and too-late records never join. One window pass per
     (sensor, window), whose rows are bounded by the window size plus lateness.
+    Returns ``id, window_start, emit_no`` and ``min_<field>`` for ``fields`` and
+    ``temperature``.
     """
     joined = classified.where(has_value() & (F.col("class") != TOO_LATE))
     is_late = (F.col("class") == LATE).cast("int")
     part = Window.partitionBy("id", "_ws")
-    ordered = part.orderBy(is_late, F.col("seq"))
-    coldest = F.min(F.struct("temperature", "seq", "ts")).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = part.orderBy(is_late, *[F.col(c) for c in order])
+    order = list(order)
+    packed = F.struct(
+        F.col("temperature").alias("temperature"),
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        *[F.col(f).alias(f) for f in fields if f not in order],
     )
+    coldest = F.min(packed).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     n_on = F.sum(1 - is_late).over(part)
     pos = F.row_number().over(ordered)
-    staged = joined.select(
-        "id", "_ws", "class", coldest.alias("_c"), n_on.alias("_n_on"), pos.alias("_pos")
-    )
+    staged = joined.select("id", "_ws", "class", coldest.alias("_c"), n_on.alias("_n_on"), pos.alias("_pos"))
     fires = staged.where(
         ((F.col("class") == ON_TIME) & (F.col("_pos") == F.col("_n_on"))) | (F.col("class") == LATE)
     )
@@ -97,10 +126,9 @@ def min_window_firings(classified: DataFrame) -> DataFrame:
     )
     return fires.select(
         "id",
-        F.timestamp_seconds("_ws").alias("window_start"),
+        F.timestamp_millis("_ws").alias("window_start"),
         emit_no.cast("int").alias("emit_no"),
-        F.col("_c.seq").alias("min_seq"),
-        F.col("_c.ts").alias("min_ts"),
+        *[F.col(f"_c._o{order.index(f)}" if f in order else f"_c.{f}").alias(f"min_{f}") for f in fields],
         F.col("_c.temperature").alias("min_temperature"),
     )
 

@@ -136,3 +136,17 @@ def topic_relay_text(spark: SparkSession, tables_dir: str, servers: str | None =
 def topic_filter_csv_relay(spark: SparkSession, tables_dir: str, sensor: str = "sensor_6", servers: str | None = None) -> DataFrame:
     """Publish one sensor's (id, temp) as CSV messages to 'sensor-csv'."""
     return _relay(spark, topic_jobs.topic_filter_csv_relay(spark, tables_dir, sensor), "sensor-csv", servers)
+
+
+def topic_event_time_min_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coldest topic reading per sensor and 15 s event-time window, with a late side output.
+
+    Firings go to the main output and records past the allowed lateness to the
+    side output ``late``; returns the main output.
+    """
+    prepare(spark)
+    out = new_work_dir(spark, "topic-min-window")
+    firings, late = topic_jobs.topic_min_window(spark, tables_dir)
+    files.write_table(firings, f"{out}/main")
+    files.write_table(late, f"{out}/late")
+    return spark.read.schema(topic_jobs.TOPIC_FIRINGS_SCHEMA).parquet(f"{out}/main")

@@ -244,3 +244,36 @@ def high_warning_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_high_low_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.union_high_low_all(_readings(spark, tables_dir))
+
+
+# --- processing time and per-task maps ----------------------------------------
+
+
+def processing_time_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the time it was processed, for processing-time windows."""
+    from keyflow.operators.tasks import with_processing_time
+
+    return with_processing_time(_readings(spark, tables_dir))
+
+
+def _open_task(task: int) -> dict:
+    return {"task": task, "rows": 0}
+
+
+def _close_task(resource: dict) -> None:
+    resource.clear()
+
+
+def _tag_task(batch, resource: dict, task: int):
+    import pandas as pd
+
+    resource["rows"] += len(batch)
+    return pd.DataFrame({"seq": batch["seq"], "id": batch["id"], "task_index": task})
+
+
+def rich_map_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map readings with per-task setup and teardown; each id with the index of its task."""
+    from keyflow.operators.tasks import map_with_task_resource
+
+    rows = _readings(spark, tables_dir).select("seq", "id")
+    return map_with_task_resource(rows, _tag_task, "seq BIGINT, id STRING, task_index INT", _open_task, _close_task)

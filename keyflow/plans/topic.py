@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import shortest_text
-from keyflow.operators import alerts
+from keyflow.operators import alerts, lateness
 from keyflow.operators.ordered import with_row_number
 from keyflow.session import prepare
 from keyflow.sources.parsing import decode_topic, dedupe_records, good_topic_readings
@@ -111,3 +111,30 @@ def shard_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = dedupe_records(_topic(spark, tables_dir)).select("topic", "partition", "offset")
     counted = with_row_number(records, ["topic", "partition"], ["offset"], "n")
     return counted.select("partition", "offset", "n")
+
+
+TOPIC_FIRINGS_SCHEMA = (
+    "id STRING, window_start TIMESTAMP, emit_no INT, min_partition INT, min_offset BIGINT, "
+    "min_ts_ms BIGINT, min_temperature DOUBLE"
+)
+
+
+def topic_min_window(
+    spark: SparkSession, tables_dir: str, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000
+) -> tuple[DataFrame, DataFrame]:
+    """Coldest reading per sensor and event-time window of the topic, with lateness.
+
+    Event time is the value's timestamp (ms); arrival order is (broker time,
+    partition, offset), over which the watermark (highest event time so far minus
+    ``delay_ms``) advances after every record. Returns (firings, too-late side
+    output): a window fires once with its on-time records, then again for every
+    late record; records past the allowed lateness go only to the side output.
+    """
+    good = _good(spark, tables_dir).withColumn("_arrival", F.unix_micros("broker_time"))
+    order = ["_arrival", "partition", "offset"]
+    classified = lateness.with_lateness(good, size, delay_ms, lateness_ms, event_ms=F.col("ts_ms"), order=order)
+    firings = lateness.min_window_firings(classified, order=order, fields=["partition", "offset", "ts_ms"])
+    side = classified.where(F.col("class") == lateness.TOO_LATE).select(
+        "partition", "offset", "broker_time", "id", "ts_ms", "temperature"
+    )
+    return firings, side

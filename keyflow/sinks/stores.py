@@ -41,9 +41,9 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 class VersionedTable:
     """A keyed Parquet table where each merge writes a complete new version."""
 
-    def __init__(self, root: str, key: str):
+    def __init__(self, root: str, key: str | list[str]):
         self.root = root.rstrip("/")
-        self.key = key
+        self.key = [key] if isinstance(key, str) else list(key)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
         versions = _versions(spark, self.root)
@@ -57,7 +57,7 @@ class VersionedTable:
         spark = rows.sparkSession
         versions = _versions(spark, self.root)
         current = self.read(spark)
-        merged = rows if current is None else current.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
+        merged = rows if current is None else current.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
         nxt = (versions[-1] + 1) if versions else 0
         merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
 
