@@ -129,7 +129,9 @@ def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> Dat
                 out_k, out_s, out_f = [], [], []
         if current is not None:
             close()
-        yield pd.DataFrame({key: out_k, "started_at": out_s, "fired_at": out_f})
+        # An empty frame would lose its column types, so none is yielded.
+        if out_k:
+            yield pd.DataFrame({key: out_k, "started_at": out_s, "fired_at": out_f})
 
     ordered = with_next.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "ts", "seq")
     return ordered.select(key, "_seg", "ts", "_dir", "_next_fall_ts").mapInPandas(fold, schema)

@@ -159,13 +159,24 @@ def running_aggregates(
     return out.drop(*drop)
 
 
-def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "_kf_rn") -> DataFrame:
+def with_row_number(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "_kf_rn",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Exact 1-based position of each row within its key, in ``order``."""
-    return running_aggregates(df, keys, order, [Running(name, "sum", F.lit(1).cast("long"))])
+    return running_aggregates(df, keys, order, [Running(name, "sum", F.lit(1).cast("long"))], rows_per_bucket)
 
 
 def with_previous_row(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], name: str = "_kf_prev"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    name: str = "_kf_prev",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name``: the key's previous row in ``order`` as a struct (null for the first row).
 
@@ -174,7 +185,7 @@ def with_previous_row(
     aggregate: one shuffle, no row numbers and no copied rows.
     """
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(f) for f in fields])
-    return running_aggregates(df, keys, order, [Running(name, "max", packed, inclusive=False)])
+    return running_aggregates(df, keys, order, [Running(name, "max", packed, inclusive=False)], rows_per_bucket)
 
 
 def with_recent_rows(
@@ -185,19 +196,21 @@ def with_recent_rows(
     fields: Sequence[str],
     name: str = "_kf_recent",
     rn: str = "_kf_rn",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``name``: the key's last ``n`` rows up to this one as structs of ``fields``.
 
     Oldest first, current row last; shorter at the start of a key. Rows are cut
-    into blocks of BLOCK_ROWS consecutive positions per key, and the last
+    into blocks of ``block_rows`` consecutive positions per key, and the last
     ``n - 1`` rows of each block are copied into the next block, so a window over
     (key, block) sees every row it needs and no partition grows with the key.
     The per-key position is kept in column ``rn``.
     """
     keys = list(keys)
-    numbered = with_row_number(df, keys, order, rn)
-    block = F.floor((F.col(rn) - 1) / BLOCK_ROWS).cast("long")
-    tail = ((F.col(rn) - 1) % BLOCK_ROWS) >= (BLOCK_ROWS - (n - 1)) if n > 1 else F.lit(False)
+    numbered = with_row_number(df, keys, order, rn, rows_per_bucket)
+    block = F.floor((F.col(rn) - 1) / block_rows).cast("long")
+    tail = ((F.col(rn) - 1) % block_rows) >= (block_rows - (n - 1)) if n > 1 else F.lit(False)
     spread = numbered.withColumn("_kf_home", block).withColumn(
         "_kf_block", F.explode(F.when(tail, F.array(block, block + 1)).otherwise(F.array(block)))
     )
