@@ -138,3 +138,36 @@ def topic_min_window(
         "partition", "offset", "broker_time", "id", "ts_ms", "temperature"
     )
     return firings, side
+
+
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_time", "value", "reason"]
+
+
+def decode_to_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+    """Decode distinct records once; good ones to a readings table, the rest to a quarantine.
+
+    Both tables are partitions of one write (``status=good`` / ``status=bad``).
+    """
+    from keyflow.sinks import files
+
+    decoded = decode_topic(dedupe_records(_topic(spark, tables_dir))).withColumnRenamed("timestamp", "broker_time")
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    columns = list(dict.fromkeys(DECODED_COLUMNS + QUARANTINE_COLUMNS))
+    files.write_table(decoded.select(*columns, status.alias("status")), out_dir, partition_by=["status"])
+    return f"{out_dir}/status=good", f"{out_dir}/status=bad"
+
+
+def topic_readings_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the topic, write decoded readings and the quarantine; return the readings."""
+    from keyflow.session import new_work_dir
+
+    good, _ = decode_to_tables(spark, tables_dir, new_work_dir(spark, "topic-decode"))
+    return spark.read.parquet(good).select(*DECODED_COLUMNS)
+
+
+def topic_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the topic and return the quarantine: undecodable records with coordinates and reason."""
+    from keyflow.session import new_work_dir
+
+    _, bad = decode_to_tables(spark, tables_dir, new_work_dir(spark, "topic-quarantine"))
+    return spark.read.parquet(bad).select(*QUARANTINE_COLUMNS)
