@@ -6,12 +6,13 @@ The functions here split the order column into ranges ("buckets") instead:
 
 1. ``with_order_buckets`` cuts the leading order column into equal-width ranges,
    sized from the row count, so a bucket holds a bounded number of rows.
-2. A window over (key, bucket), whose partitions are bounded by the bucket
-   size, computes the running values inside each bucket; the last row of each
-   bucket holds the bucket's total.
+2. Each (key, bucket) is reduced to its total with a grouped aggregate that
+   combines map-side.
 3. A window over that small table of totals gives every bucket the aggregate of
    all earlier buckets of its key (its "carry").
-4. The carries join back on (key, bucket) and combine with the local values.
+4. The rows join their carry on (key, bucket) and a window over (key, bucket),
+   whose partitions are bounded by the bucket size, adds the running value
+   inside the bucket.
 
 Without keys (a global prefix such as a watermark) the bucket table has at most
 ``max_buckets`` rows, which is the proven bound that allows broadcasting it.
@@ -34,7 +35,7 @@ BUCKET = "_kf_bucket"
 # Target rows per bucket and the most buckets a scan will use. A key's carry
 # window sees at most MAX_BUCKETS rows; a finishing window sees about one bucket.
 ROWS_PER_BUCKET = 1 << 18
-MAX_BUCKETS = 1 << 15
+MAX_BUCKETS = 1 << 18
 # Rows per look-back block: a block's window partition holds at most this many
 # rows plus the copied tail of the previous block.
 BLOCK_ROWS = 1 << 16
@@ -105,11 +106,10 @@ def running_aggregates(
     .rowsBetween(unboundedPreceding, 0 or -1))`` whenever ``order`` is unique
     within a key, but no task ever holds more than about one bucket of a key.
 
-    Plan: one window over (key, bucket) computes the local running values and
-    marks each bucket's last row, whose inclusive values are the bucket's totals.
-    A window over the small totals table turns them into carries, which join back
-    on (key, bucket); the large side is already partitioned that way, so only the
-    totals move. Window aggregates work for any orderable type, structs included.
+    Plan: per-(key, bucket) totals are a grouped aggregate with map-side
+    combining; a window over that small table turns them into carries; the rows
+    join their carry and a window over (key, bucket) adds the local running
+    value. The join and the final window share one shuffle of the rows.
     """
     keys = list(keys)
     order = list(order)
@@ -122,40 +122,30 @@ def running_aggregates(
     totals_of = {}
     for i, spec in enumerate(specs):
         totals_of.setdefault((spec.kind, str(spec.expr)), (f"_kf_t{i}", spec))
-    inside = Window.partitionBy(*part).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    local = data.select(
-        "*",
-        *[_partial(spec.kind, spec.expr).over(upto).alias(col) for col, spec in totals_of.values()],
-        *[
-            _partial(spec.kind, spec.expr).over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_kf_x{i}")
-            for i, spec in enumerate(specs)
-            if not spec.inclusive
-        ],
-        F.lead(F.lit(1)).over(inside).isNull().alias("_kf_last"),
-    )
+    # Per-(key, bucket) totals combine map-side, so only one small row per key
+    # and bucket and map task is shuffled for them.
+    totals = data.groupBy(*part).agg(*[_partial(spec.kind, spec.expr).alias(col) for col, spec in totals_of.values()])
     before = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carries = local.where("_kf_last").select(
+    carries = totals.select(
         *part,
         *[_partial(spec.kind, F.col(col)).over(before).alias(f"{col}_carry") for col, spec in totals_of.values()],
     )
     if not keys:
         # At most max_buckets rows: small by construction.
         carries = F.broadcast(carries)
-    out = local.join(carries, on=part, how="inner")
+    # The join and the window below share the (key, bucket) partitioning: the
+    # rows are shuffled once.
+    joined = data.join(carries, on=part, how="inner")
+    inside = Window.partitionBy(*part).orderBy(*order)
+    out = joined
     for i, spec in enumerate(specs):
         col, _ = totals_of[(spec.kind, str(spec.expr))]
-        mine = F.col(col) if spec.inclusive else F.col(f"_kf_x{i}")
-        out = out.withColumn(spec.name, _combine(spec.kind, F.col(f"{col}_carry"), mine))
-    drop = (
-        [col for col, _ in totals_of.values()]
-        + [f"{col}_carry" for col, _ in totals_of.values()]
-        + [f"_kf_x{i}" for i, spec in enumerate(specs) if not spec.inclusive]
-        + ["_kf_last"]
-        + ([] if reuse else [BUCKET])
-    )
+        frame = inside.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
+        local = _partial(spec.kind, spec.expr).over(frame)
+        out = out.withColumn(spec.name, _combine(spec.kind, F.col(f"{col}_carry"), local))
+    drop = [f"{col}_carry" for col, _ in totals_of.values()] + ([] if reuse else [BUCKET])
     return out.drop(*drop)
 
 
