@@ -129,3 +129,16 @@ def test_replay_resumes_after_last_committed_position(spark):
     path = streams.run_replay(spark, tables, out)
     got = sorted(r["seq"] for r in spark.read.parquet(path).collect())
     assert got == [1, 2, 3, 4]
+
+
+def test_rise_alert_stream_keeps_timers_across_restarts(spark):
+    tables = scratch()
+    src = os.path.join(tables, "readings.parquet")
+    # Key f alerts at 10 and 21 in event time; key d's timer is cancelled by a fall after the restart.
+    _write_readings(src, "part-0.parquet", [(1, "f", 0, 1.0), (2, "f", 9, 2.0), (3, "d", 0, 20.0)])
+    out = scratch()
+    streams.run_rise_alerts(spark, tables, out)
+    _write_readings(src, "part-1.parquet", [(4, "f", 11, 3.0), (5, "f", 20, 4.0), (6, "d", 5, 19.0)])
+    path = streams.run_rise_alerts(spark, tables, out)
+    fired = spark.read.parquet(path).unionByName(streams.pending_rise_timers(spark, out))
+    assert sorted(tuple(r) for r in fired.collect()) == [("f", 0, 10), ("f", 11, 21)]
