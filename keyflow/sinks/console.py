@@ -1,0 +1,15 @@
+"""Printing sink: show records with an optional label, batch or stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def print_records(df: DataFrame, label: str | None = None, rows: int = 20):
+    """Show records (batch) or start a console sink (stream), prefixed with ``label``."""
+    shown = df.select(F.lit(label).alias("label"), "*") if label else df
+    if df.isStreaming:
+        return shown.writeStream.format("console").option("truncate", False).outputMode("append").start()
+    shown.show(rows, truncate=False)
+    return None
