@@ -72,7 +72,7 @@ def high_low_side_outputs(spark: SparkSession, tables_dir: str, threshold: float
     """Split readings in one pass: high to the main output, the rest to the side output lowTemp."""
     prepare(spark)
     tagged = routing.with_route(read_readings(spark, tables_dir), threshold)
-    out = new_work_dir(spark, "routes")
+    out = f"{new_work_dir(spark, 'routes')}/outputs"
     paths = files.write_routes(tagged, out, {routing.HIGH: "main", routing.LOW: "lowTemp"})
     main = spark.read.parquet(paths["main"])
     low = spark.read.parquet(paths["lowTemp"])

@@ -32,6 +32,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, max_files_pe
 
     def write(batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+        # Only a replay of this same batch finds the folder; it replaces what that attempt wrote.
         (
             batch.select(*READINGS_COLUMNS, "value", "reason", status.alias("status"))
             .write.mode("overwrite")

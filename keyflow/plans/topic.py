@@ -161,7 +161,7 @@ def topic_readings_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Consume the topic, write decoded readings and the quarantine; return the readings."""
     from keyflow.session import new_work_dir
 
-    good, _ = decode_to_tables(spark, tables_dir, new_work_dir(spark, "topic-decode"))
+    good, _ = decode_to_tables(spark, tables_dir, f"{new_work_dir(spark, 'topic-decode')}/tables")
     return spark.read.parquet(good).select(*DECODED_COLUMNS)
 
 
@@ -169,5 +169,5 @@ def topic_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the topic and return the quarantine: undecodable records with coordinates and reason."""
     from keyflow.session import new_work_dir
 
-    _, bad = decode_to_tables(spark, tables_dir, new_work_dir(spark, "topic-quarantine"))
+    _, bad = decode_to_tables(spark, tables_dir, f"{new_work_dir(spark, 'topic-quarantine')}/tables")
     return spark.read.parquet(bad).select(*QUARANTINE_COLUMNS)

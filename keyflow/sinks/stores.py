@@ -26,14 +26,15 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``root``; with ``complete`` only those whose write finished."""
     fs, path = _fs_and_path(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -55,11 +56,12 @@ class VersionedTable:
     def merge(self, rows: DataFrame) -> None:
         """Replace rows with the same key and add new keys (rows hold one row per key)."""
         spark = rows.sparkSession
-        versions = _versions(spark, self.root)
         current = self.read(spark)
         merged = rows if current is None else current.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
-        nxt = (versions[-1] + 1) if versions else 0
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        # Every merge writes a folder that did not exist; an unfinished one is skipped.
+        taken = _versions(spark, self.root, complete=False)
+        nxt = (taken[-1] + 1) if taken else 0
+        merged.write.mode("errorifexists").parquet(f"{self.root}/v={nxt}")
 
 
 class TableHashStore:
