@@ -19,8 +19,12 @@ from keyflow.streaming import jobs
 
 READINGS_COLUMNS = ["file_name", "line_no", "id", "ts", "temperature"]
 
+# Files per micro-batch: bounds how many rows of one sensor or word a stateful
+# processor receives at once, however much has landed.
+FILES_PER_BATCH = 1000
 
-def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
+
+def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> str:
     """Parse newly landed files; good lines to the readings table, bad ones to quarantine.
 
     Both go to ``out_dir/tables/batch=<id>/status=good|bad`` in one write per
@@ -54,7 +58,13 @@ def quarantined_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(tables).where(F.col("status") == "bad").select("file_name", "line_no", "value", "reason")
 
 
-def run_line_jump_alerts(spark: SparkSession, landing_dir: str, out_dir: str, threshold: float = 10.0) -> str:
+def run_line_jump_alerts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    threshold: float = 10.0,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> str:
     """Parse landed lines as a stream and raise jump alerts in arrival order.
 
     Arrival order is (arrived_at, file_name, line_no); the previous temperature
@@ -62,7 +72,7 @@ def run_line_jump_alerts(spark: SparkSession, landing_dir: str, out_dir: str, th
     """
     prepare(spark)
     jobs.use_rocksdb_state(spark)
-    good = parse_lines(landed_lines(spark, landing_dir)).where(F.col("reason").isNull())
+    good = parse_lines(landed_lines(spark, landing_dir, max_files_per_trigger)).where(F.col("reason").isNull())
     alerts = jobs.jump_alerts(
         good, order=("arrived_at", "file_name", "line_no"), carry=("file_name", "line_no"), threshold=threshold
     )
@@ -70,7 +80,9 @@ def run_line_jump_alerts(spark: SparkSession, landing_dir: str, out_dir: str, th
     return f"{out_dir}/alerts"
 
 
-def run_word_count(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
+def run_word_count(
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> str:
     """Running count of every word over landed text files, in (file_name, line_no, pos) order."""
     prepare(spark)
     jobs.use_rocksdb_state(spark)
