@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,10 +123,3 @@ def register_split_tokens(spark: SparkSession, name: str = "split_tokens") -> st
 
     spark.udtf.register(name, udtf(SplitTokens, returnType="word: string, length: int"))
     return name
-
-
-def id_hash_column(col: Column | str, factor: int = 23) -> Column:
-    """Column form of the registered hash function."""
-    from keyflow.functions.text import java_hash_times
-
-    return java_hash_times(col, factor)

@@ -140,20 +140,3 @@ def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> Dat
 def event_time_timers(readings: DataFrame, delay: int = 10, key: str = "id") -> DataFrame:
     """Distinct (key, fire_ts) timers set at ts + delay by every reading; all fire at end of input."""
     return readings.select(key, (F.col("ts") + F.lit(delay)).alias("fire_ts")).distinct()
-
-
-def processing_time_timers(readings: DataFrame, delay_seconds: int = 5, key: str = "id") -> DataFrame:
-    """Per reading, the key's length and a timer ``delay_seconds`` ahead on the processing clock.
-
-    The processing clock is ``current_timestamp()``; timers are unique per key and
-    time, so each distinct (key, due time) fires once, reporting its firing time.
-    """
-    now = F.current_timestamp()
-    per_record = readings.select(
-        F.col("seq"),
-        F.col(key),
-        F.length(key).alias("id_length"),
-        (now + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("timer_at"),
-    )
-    return per_record
-

@@ -44,12 +44,12 @@ def tumbling_window_count(readings: DataFrame, size: int = 5) -> DataFrame:
 
 
 def tumbling_field_sum(readings: DataFrame, size: int = 15) -> DataFrame:
-    """Sum of temperatures per window; other fields from the window's first-arrived record."""
-    first = F.min(F.struct(F.col("seq"), F.col("ts")))
-    return (
-        readings.groupBy("id", F.timestamp_seconds(window_start("ts", size)).alias("window_start"))
-        .agg(first.alias("_first"), F.sum("temperature").alias("temp_sum"))
-        .select("id", "window_start", F.col("_first.seq").alias("first_seq"), F.col("_first.ts").alias("first_ts"), "temp_sum")
+    """Sum of temperatures per window; other fields from the window's first-arrived record.
+
+    All three aggregates keep fixed-width buffers, so this is a hash aggregate.
+    """
+    return readings.groupBy("id", F.timestamp_seconds(window_start("ts", size)).alias("window_start")).agg(
+        F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("first_ts"), F.sum("temperature").alias("temp_sum")
     )
 
 
