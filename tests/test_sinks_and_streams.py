@@ -25,12 +25,19 @@ def scratch():
     return tempfile.mkdtemp(prefix="keyflow-test-")
 
 
+def derby_url(spark):
+    folder = scratch()
+    # Keep the embedded database's log beside it, not in the working folder.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/db;create=true"
+
+
 def readings(spark, rows):
     return spark.createDataFrame(rows, READINGS_SCHEMA)
 
 
 def test_jdbc_upsert_updates_all_matches_and_inserts(spark):
-    url = f"jdbc:derby:{scratch()}/db;create=true"
+    url = derby_url(spark)
     # Existing table: a duplicated id, a null temperature, ids differing only by case or spaces.
     start = spark.createDataFrame(
         [("a", 1.0), ("a", 2.0), ("b", None), ("A", 5.0), ("a ", 6.0)], "id STRING, temp DOUBLE"
@@ -44,7 +51,7 @@ def test_jdbc_upsert_updates_all_matches_and_inserts(spark):
 
 
 def test_parallel_table_read_covers_every_row_once(spark):
-    url = f"jdbc:derby:{scratch()}/db;create=true"
+    url = derby_url(spark)
     # Ids are never null in the tables this reads; empty and non-digit endings are covered.
     rows = [(f"s{i}", float(i)) for i in range(40)] + [("", 1.0), ("z", None), ("x_y", 3.0)]
     jdbc.write_table(spark.createDataFrame(rows, "id STRING, temp DOUBLE"), url, "T", "overwrite", properties=DERBY)
