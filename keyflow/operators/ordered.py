@@ -4,8 +4,8 @@ A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task, so a sensor holding a third of all readings would run in a single task.
 The functions here split the order column into ranges ("buckets") instead:
 
-1. ``with_order_buckets`` cuts the leading order column into equal-width ranges,
-   sized from the row count, so a bucket holds a bounded number of rows.
+1. ``with_order_buckets`` cuts the leading order column into ranges at its
+   approximate quantiles, so each bucket holds a bounded number of rows.
 2. Each (key, bucket) is reduced to its total with a grouped aggregate that
    combines map-side.
 3. A window over that small table of totals gives every bucket the aggregate of
@@ -63,18 +63,25 @@ def with_order_buckets(
 ) -> DataFrame:
     """Add ``BUCKET``, a coarse non-decreasing function of a numeric order column.
 
-    One small aggregate job reads the column's range and the row count; the
-    bucket width then follows from the number of buckets the data needs.
+    A small aggregate reads the row count. When the data needs more than one
+    bucket, the cut points are approximate quantiles of the order column, so
+    buckets hold about ``rows_per_bucket`` rows each even when the values bunch
+    up (a burst of events); a binary search over the cut points (``Bucketizer``)
+    assigns each row. Equal values always share a bucket.
     """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
+    from pyspark.ml.feature import Bucketizer
+
+    n = df.agg(F.count(F.col(order_col)).alias("n")).first()["n"]
+    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket))) if n else 1
+    if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    width = max(1, (hi - lo) // buckets + 1)
-    return df.withColumn(BUCKET, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(order_col, probs, max(1e-6, 0.25 / buckets))
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    as_double = "_kf_order_value"
+    bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
+    placed = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
+    return placed.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop(as_double)
 
 
 def _partial(kind: str, expr: Column) -> Column:
