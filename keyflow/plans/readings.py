@@ -199,17 +199,16 @@ def filter_id_prefix(spark: SparkSession, tables_dir: str, prefix: str = "sensor
     return text.starts_with(_readings(spark, tables_dir), prefix)
 
 
+# One sensor's rows; the id is a bound parameter, never spliced into the text.
 SELECT_SENSOR_ROWS_SQL = """
-SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'
+SELECT seq, id, temperature FROM {view} WHERE id = :sensor
 """
 
 
 def select_sensor_rows(spark: SparkSession, tables_dir: str, sensor: str = "sensor_1") -> DataFrame:
     """One sensor's temperatures through SQL over the readings view."""
     _readings(spark, tables_dir).createOrReplaceTempView(READINGS_VIEW)
-    return spark.sql(
-        "SELECT seq, id, temperature FROM readings WHERE id = :sensor", args={"sensor": sensor}
-    )
+    return spark.sql(SELECT_SENSOR_ROWS_SQL.format(view=READINGS_VIEW), args={"sensor": sensor})
 
 
 def id_token_lateral(spark: SparkSession, tables_dir: str) -> DataFrame:
