@@ -34,7 +34,7 @@ BUCKET = "_kf_bucket"
 
 # Target rows per bucket and the most buckets a scan will use. A key's carry
 # window sees at most MAX_BUCKETS rows; a finishing window sees about one bucket.
-ROWS_PER_BUCKET = 1 << 18
+ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
 # Rows per look-back block: a block's window partition holds at most this many
 # rows plus the copied tail of the previous block.
