@@ -87,8 +87,8 @@ def run_word_count(
     prepare(spark)
     jobs.use_rocksdb_state(spark)
     toks = tokens(landed_lines(spark, landing_dir, max_files_per_trigger)).select("file_name", "line_no", "pos", "word")
-    counts = jobs.running_count(
-        toks, ["word"], ["file_name", "line_no", "pos"], ["file_name", "line_no", "pos", "word"], "running_count"
+    counts = jobs.sharded_running_count(
+        toks, "word", ["file_name", "line_no", "pos"], ["file_name", "line_no", "pos", "word"], "running_count"
     )
     jobs.append_to_table(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint")
     return f"{out_dir}/counts"

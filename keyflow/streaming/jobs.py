@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.streaming.processors import STATE_STORE_PROVIDER, JumpAlertProcessor, RunningCountProcessor
+from keyflow.streaming.processors import (
+    STATE_STORE_PROVIDER,
+    JumpAlertProcessor,
+    RunningCountProcessor,
+    ShardedRunningCountProcessor,
+)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -105,6 +110,30 @@ def running_count(
     )
 
 
+def sharded_running_count(
+    stream: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], name: str = "n", shards: int = 256
+) -> DataFrame:
+    """1, 2, 3, ... per string key in ``order``, for streams with very many small keys.
+
+    Keys are grouped into ``shards`` hash shards, each keeping its keys' counts in
+    one state value, which saves a state round trip per key and batch.
+    """
+    fields = {f.name: f.dataType for f in stream.schema.fields}
+    schema = T.StructType([T.StructField(c, fields[c]) for c in carry] + [T.StructField(name, T.LongType())])
+    cols = list(dict.fromkeys([key, *order, *carry]))
+    shard = F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).alias("_kf_shard")
+    return (
+        stream.select(*cols, shard)
+        .groupBy("_kf_shard")
+        .transformWithStateInPandas(
+            statefulProcessor=ShardedRunningCountProcessor(key, order, carry, name),
+            outputStructType=schema,
+            outputMode="Append",
+            timeMode="None",
+        )
+    )
+
+
 def dedupe_topic_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drop redelivered topic records on a stream with bounded state.
 

@@ -149,3 +149,25 @@ def test_rise_alert_stream_keeps_timers_across_restarts(spark):
     path = streams.run_rise_alerts(spark, tables, out)
     fired = spark.read.parquet(path).unionByName(streams.pending_rise_timers(spark, out))
     assert sorted(tuple(r) for r in fired.collect()) == [("f", 0, 10), ("f", 11, 21)]
+
+
+def test_running_word_count_stream_resumes(spark):
+    from keyflow.plans import landed_streams
+
+    landing = os.path.join(scratch(), "landing")
+    os.makedirs(landing)
+    # Two made-up note files; the second lands after the first run has stopped.
+    with open(os.path.join(landing, "a.txt"), "w") as fh:
+        fh.write("to be  or\nnot to be\n")
+    out = scratch()
+    landed_streams.run_word_count(spark, landing, out)
+    with open(os.path.join(landing, "b.txt"), "w") as fh:
+        fh.write("to be\n\n")
+    os.utime(os.path.join(landing, "b.txt"), (2_000_000_000, 2_000_000_000))
+    path = landed_streams.run_word_count(spark, landing, out)
+    got = sorted((r["file_name"], r["line_no"], r["pos"], r["word"], r["running_count"]) for r in spark.read.parquet(path).collect())
+    assert got == [
+        ("a.txt", 1, 1, "to", 1), ("a.txt", 1, 2, "be", 1), ("a.txt", 1, 3, "", 1), ("a.txt", 1, 4, "or", 1),
+        ("a.txt", 2, 1, "not", 1), ("a.txt", 2, 2, "to", 2), ("a.txt", 2, 3, "be", 2),
+        ("b.txt", 1, 1, "to", 3), ("b.txt", 1, 2, "be", 3), ("b.txt", 2, 1, "", 2),
+    ]
