@@ -18,6 +18,7 @@ from keyflow.streaming.processors import (
     STATE_STORE_PROVIDER,
     JumpAlertProcessor,
     RunningCountProcessor,
+    ShardedJumpAlertProcessor,
     ShardedRunningCountProcessor,
 )
 
@@ -70,8 +71,14 @@ def jump_alerts(
     order: Sequence[str] = ("seq",),
     carry: Sequence[str] = ("seq",),
     threshold: float = 10.0,
+    shards: int | None = 256,
 ) -> DataFrame:
-    """Jump alerts on a stream, with the previous value per key kept in state."""
+    """Jump alerts on a stream, with the previous value per key kept in state.
+
+    With ``shards`` the keys are grouped into hash shards that each keep their
+    keys' previous values in one state value (fewer state round trips for many
+    keys); without, each key has its own state.
+    """
     cols = list(dict.fromkeys([*order, *carry, key, "temperature"]))
     kept = stream.where(F.col("temperature").isNotNull()).select(*cols)
     fields = {f.name: f.dataType for f in kept.schema.fields}
@@ -83,6 +90,14 @@ def jump_alerts(
             T.StructField("temperature", T.DoubleType()),
         ]
     )
+    if shards:
+        sharded = kept.withColumn("_kf_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)))
+        return sharded.groupBy("_kf_shard").transformWithStateInPandas(
+            statefulProcessor=ShardedJumpAlertProcessor(key, order, carry, threshold),
+            outputStructType=schema,
+            outputMode="Append",
+            timeMode="None",
+        )
     return kept.groupBy(key).transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(key, order, carry, threshold),
         outputStructType=schema,

@@ -171,3 +171,15 @@ def test_running_word_count_stream_resumes(spark):
         ("a.txt", 2, 1, "not", 1), ("a.txt", 2, 2, "to", 2), ("a.txt", 2, 3, "be", 2),
         ("b.txt", 1, 1, "to", 3), ("b.txt", 1, 2, "be", 3), ("b.txt", 2, 1, "", 2),
     ]
+
+
+def test_jump_stream_keeps_nan_as_previous_across_batches(spark):
+    tables = scratch()
+    src = os.path.join(tables, "readings.parquet")
+    _write_readings(src, "part-0.parquet", [(1, "a", 0, 10.0), (2, "a", 1, float("nan"))])
+    out = scratch()
+    streams.run_jump_alerts(spark, tables, out)
+    _write_readings(src, "part-1.parquet", [(3, "a", 2, 40.0), (4, "a", 3, 55.0)])
+    path = streams.run_jump_alerts(spark, tables, out)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("seq", "previous_temperature", "temperature").collect())
+    assert got == [(4, 40.0, 55.0)]
