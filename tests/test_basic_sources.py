@@ -25,7 +25,7 @@ def test_csv_table_view(spark):
 
 def test_text_file_lines_numbered(spark):
     folder = tempfile.mkdtemp(prefix="keyflow-test-")
-    with open(os.path.join(folder, "hello.txt"), "w") as fh:
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("hello world\n\nhello  spark\n")
     got = [(r["line_no"], r["value"]) for r in text_file(spark, folder).orderBy("line_no").collect()]
     assert got == [(1, "hello world"), (2, ""), (3, "hello  spark")]
