@@ -74,7 +74,7 @@ def by_turns(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return sources.withColumn("number", place).withColumn("weight", F.get(turn, F.col("number") % len(weights)))
 
 
-def lay_out(sized: DataFrame, rows_per_bucket: int = 50_000) -> DataFrame:
+def lay_out(sized: DataFrame, rows_per_bucket: int = 10_000) -> DataFrame:
     """Add ``start``, each document's place in its source's stream of words.
 
     The running sum is taken within hashed buckets and over the bucket totals, so that a
