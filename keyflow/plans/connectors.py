@@ -73,10 +73,8 @@ def high_low_side_outputs(spark: SparkSession, tables_dir: str, threshold: float
     prepare(spark)
     tagged = routing.with_route(read_readings(spark, tables_dir), threshold)
     out = f"{new_work_dir(spark, 'routes')}/outputs"
-    paths = files.write_routes(tagged, out, {routing.HIGH: "main", routing.LOW: "lowTemp"})
-    main = spark.read.parquet(paths["main"])
-    low = spark.read.parquet(paths["lowTemp"])
-    return main.unionByName(low).select("seq", "id", "ts", "temperature", "route")
+    written = files.write_routes(tagged, out, {routing.HIGH: "main", routing.LOW: "lowTemp"})
+    return written["main"].unionByName(written["lowTemp"]).select("seq", "id", "ts", "temperature", "route")
 
 
 def min_window_job(readings: DataFrame, out_dir: str) -> dict[str, str]:

@@ -143,7 +143,7 @@ def topic_min_window(
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_time", "value", "reason"]
 
 
-def decode_to_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+def decode_to_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Decode distinct records once; good ones to a readings table, the rest to a quarantine.
 
     Both tables are partitions of one write (``status=good`` / ``status=bad``).
@@ -153,8 +153,9 @@ def decode_to_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> tupl
     decoded = decode_topic(dedupe_records(_topic(spark, tables_dir))).withColumnRenamed("timestamp", "broker_time")
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
     columns = list(dict.fromkeys(DECODED_COLUMNS + QUARANTINE_COLUMNS))
-    files.write_table(decoded.select(*columns, status.alias("status")), out_dir, partition_by=["status"])
-    return f"{out_dir}/status=good", f"{out_dir}/status=bad"
+    tagged = decoded.select(*columns, status.alias("status"))
+    files.write_table(tagged, out_dir, partition_by=["status"])
+    return files.read_part(tagged, out_dir, "status", "good"), files.read_part(tagged, out_dir, "status", "bad")
 
 
 def topic_readings_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def topic_readings_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame
     from keyflow.session import new_work_dir
 
     good, _ = decode_to_tables(spark, tables_dir, f"{new_work_dir(spark, 'topic-decode')}/tables")
-    return spark.read.parquet(good).select(*DECODED_COLUMNS)
+    return good.select(*DECODED_COLUMNS)
 
 
 def topic_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,4 +171,4 @@ def topic_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from keyflow.session import new_work_dir
 
     _, bad = decode_to_tables(spark, tables_dir, f"{new_work_dir(spark, 'topic-quarantine')}/tables")
-    return spark.read.parquet(bad).select(*QUARANTINE_COLUMNS)
+    return bad.select(*QUARANTINE_COLUMNS)

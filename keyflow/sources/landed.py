@@ -26,13 +26,16 @@ def landed_lines(
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if streaming:
-        reader = reader.schema("value STRING")
+        # A file counts as new until the checkpoint lists it, whatever its modification time.
+        reader = reader.schema("value STRING").option("maxFileAge", "36500d")
     files = reader.load(landing_dir).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         "value",
     )
     root = landing_dir.rstrip("/").split("/")[-1]
+    # Paths come percent-encoded, but a plus sign stands for itself.
+    files = files.withColumn("_path", F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B"))))
     rel = F.regexp_extract("_path", f"/{_escape(root)}/(.*)$", 1)
     pieces = F.split(F.col("value"), "\n", -1)
     # A trailing newline leaves one empty piece after it, which is not a line.

@@ -28,12 +28,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
 
 
-def run_available_now(query_builder, timeout: int = 900) -> None:
-    """Start a query with the available-now trigger and wait for it to finish."""
+def run_available_now(query_builder, timeout: int | None = None) -> None:
+    """Start a query with the available-now trigger and wait for it to finish.
+
+    With a ``timeout`` in seconds the query is stopped after it, with an error.
+    """
     query = query_builder.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout)
-        if not finished:
+        finished = query.awaitTermination(timeout) if timeout else query.awaitTermination()
+        if timeout and not finished:
             query.stop()
             raise TimeoutError(f"streaming query did not finish within {timeout} s")
     finally:
@@ -43,7 +46,7 @@ def run_available_now(query_builder, timeout: int = 900) -> None:
         raise query.exception()
 
 
-def append_to_table(stream: DataFrame, path: str, checkpoint: str, timeout: int = 900) -> None:
+def append_to_table(stream: DataFrame, path: str, checkpoint: str, timeout: int | None = None) -> None:
     """Append a stream to a Parquet table exactly once (file sink plus checkpoint)."""
     run_available_now(
         stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append"),
@@ -56,7 +59,7 @@ def for_each_batch(
     write: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
-    timeout: int = 900,
+    timeout: int | None = None,
 ) -> None:
     """Run ``write(batch_df, batch_id)`` per micro-batch, resumable from ``checkpoint``."""
     run_available_now(
@@ -148,12 +151,3 @@ def sharded_running_count(
         )
     )
 
-
-def dedupe_topic_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered topic records on a stream with bounded state.
-
-    A redelivery is identical to the original, broker timestamp included, so
-    keying on (topic, partition, offset, timestamp) under a watermark on the
-    broker timestamp lets the state forget records once the watermark passes.
-    """
-    return records.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])

@@ -17,10 +17,10 @@ def test_records_keep_list_position(spark):
 def test_csv_table_view(spark):
     folder = tempfile.mkdtemp(prefix="keyflow-test-")
     with open(os.path.join(folder, "part.csv"), "w") as fh:
-        fh.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n")
+        fh.write("attic,1790000013,18.25\nyard_9,1790000016,9.5\n")
     df = csv_table(spark, folder, "id STRING, timestamp BIGINT, temp DOUBLE", view="sensor_csv")
     assert df.count() == 2
-    assert spark.sql("SELECT temp FROM sensor_csv WHERE id = 'sensor_6'").first()[0] == 15.4
+    assert spark.sql("SELECT temp FROM sensor_csv WHERE id = 'yard_9'").first()[0] == 9.5
 
 
 def test_text_file_lines_numbered(spark):
