@@ -130,12 +130,17 @@ def span_list(kinds: list[str]) -> Column:
     return F.concat_ws(",", F.transform(F.sort_array(F.concat(*placed)), lambda s: s["text"]))
 
 
-def document_secrets(spark, tables_dir: str) -> DataFrame:
-    """Secrets in every document."""
-    found = find_secrets(documents(spark, tables_dir), ["doc_id"])
+def document_secrets_of(docs: DataFrame) -> DataFrame:
+    """Counts by kind, a digest of the known spans, and all spans, per document."""
+    found = find_secrets(docs, ["doc_id"])
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in [*FORMATS, "random"]]
     return found.select(
         "doc.doc_id", *counts[:3],
         F.sha2(span_list(list(FORMATS)), 256).alias("base_sha256"),
         span_list([*FORMATS, "random"]).alias("spans"), counts[3],
     )
+
+
+def document_secrets(spark, tables_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return document_secrets_of(documents(spark, tables_dir))
