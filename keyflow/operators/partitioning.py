@@ -1,4 +1,4 @@
-"""Placing records on tasks: by key, round-robin, or all on one task."""
+"""Placing records on tasks by key."""
 
 from __future__ import annotations
 
@@ -8,13 +8,3 @@ from pyspark.sql import Column, DataFrame
 def by_key(df: DataFrame, *keys: str | Column, partitions: int | None = None) -> DataFrame:
     """Hash-partition so all records of a key share a task (what keyed operators need)."""
     return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
-
-
-def round_robin(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread records evenly over ``partitions`` tasks regardless of content."""
-    return df.repartition(partitions)
-
-
-def single_task(df: DataFrame) -> DataFrame:
-    """Send every record to one task; only for results known to be small."""
-    return df.repartition(1)

@@ -1,22 +1,14 @@
-"""Small sources: literal records, CSV tables, text files and topics.
+"""Small sources: CSV tables, text files and topics.
 
 Every reader takes an explicit schema; nothing is inferred from the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def from_records(spark: SparkSession, records: Sequence[tuple], schema: str, order: str = "seq") -> DataFrame:
-    """A bounded stream from literal records; ``order`` is the position in the list (1-based)."""
-    rows = [(i + 1, *r) for i, r in enumerate(records)]
-    return spark.createDataFrame(rows, f"{order} BIGINT, {schema}")
-
-
 def csv_table(spark: SparkSession, path: str, schema: str, view: str | None = None, streaming: bool = False) -> DataFrame:
     """A headerless CSV folder as a typed table, optionally registered as a view."""
     reader = spark.readStream if streaming else spark.read

@@ -1,17 +1,12 @@
-"""Literal records, CSV tables, text files and partitioning invariants, on rows built here."""
+"""CSV tables, text files and partitioning invariants, on rows built here."""
 
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from keyflow.operators.partitioning import by_key, round_robin, single_task
-from keyflow.sources.basic import csv_table, from_records, text_file
-
-
-def test_records_keep_list_position(spark):
-    df = from_records(spark, [("b", 2.0), ("a", None), ("b", 1.0)], "id STRING, temperature DOUBLE")
-    assert [tuple(r) for r in df.orderBy("seq").collect()] == [(1, "b", 2.0), (2, "a", None), (3, "b", 1.0)]
+from keyflow.operators.partitioning import by_key
+from keyflow.sources.basic import csv_table, text_file
 
 
 def test_csv_table_view(spark):
@@ -36,7 +31,3 @@ def test_partitioning_keeps_rows_and_places_keys(spark):
     keyed = by_key(df, "k", partitions=4).select("k", F.spark_partition_id().alias("p"))
     assert keyed.count() == 200
     assert keyed.groupBy("k").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
-    spread = round_robin(df, 5)
-    assert spread.rdd.getNumPartitions() == 5 and spread.count() == 200
-    one = single_task(df)
-    assert one.rdd.getNumPartitions() == 1 and one.count() == 200
