@@ -11,7 +11,7 @@ come from Python's shortest round-trip ``repr`` in an Arrow-batched UDF.
 from __future__ import annotations
 
 import math
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -51,27 +51,12 @@ def double_text(x: float | None) -> str | None:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp10}"
 
 
-def round_half_up_text(x: float | None, places: int = 2) -> float | None:
-    """Round the shortest decimal form of ``x`` to ``places`` decimals, halves away from zero."""
-    if x is None:
-        return None
-    if math.isnan(x) or math.isinf(x):
-        return x
-    q = Decimal(1).scaleb(-places)
-    return float(Decimal(repr(x)).quantize(q, rounding=ROUND_HALF_UP))
-
-
 @F.pandas_udf(T.StringType())
 def _double_text_udf(values: pd.Series) -> pd.Series:
     # Nulls arrive as NaN here; callers map them back to null JVM-side.
     return values.map(double_text)
 
 
-@F.pandas_udf(T.DoubleType())
-def _round2_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: round_half_up_text(v, 2))
-
-
 def shortest_text(col: Column | str) -> Column:
     """Column form of :func:`double_text`. Null stays null, NaN becomes ``NaN``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -81,9 +66,3 @@ def shortest_text(col: Column | str) -> Column:
         .when(F.isnan(c), F.lit("NaN"))
         .otherwise(_double_text_udf(c))
     )
-
-
-def round_2dp(col: Column | str) -> Column:
-    """Column form of :func:`round_half_up_text` with two places."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull() | F.isnan(c), c).otherwise(_round2_udf(c))

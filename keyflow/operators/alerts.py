@@ -55,7 +55,7 @@ def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> Dat
         "seq", key, "ts", "temperature"
     )
     # Both ordered scans below run in (ts, seq) order and share one bucketing.
-    usable = with_order_buckets(usable, "ts")
+    usable = with_order_buckets(usable, "ts", [key])
     paired = with_previous_row(usable, [key], ["ts", "seq"], ["temperature"], name="_prev")
     prev = F.coalesce(F.col("_prev.temperature"), F.lit(MIN_POSITIVE_DOUBLE))
     cur = F.col("temperature")

@@ -2,20 +2,16 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task, so a sensor holding a third of all readings would run in a single task.
-The functions here split the order column into ranges ("buckets") instead:
+The functions here cut such keys, and only those, into ranges ("buckets"):
 
-1. ``with_order_buckets`` cuts the leading order column into ranges at its
-   approximate quantiles, so each bucket holds a bounded number of rows.
-2. Each (key, bucket) is reduced to its total with a grouped aggregate that
-   combines map-side.
-3. A window over that small table of totals gives every bucket the aggregate of
-   all earlier buckets of its key (its "carry").
-4. The rows join their carry on (key, bucket) and a window over (key, bucket),
-   whose partitions are bounded by the bucket size, adds the running value
-   inside the bucket.
+1. ``with_order_buckets`` counts the rows per key. Keys of more rows than a bucket
+   holds are cut at approximate quantiles of the order column; all others stay whole.
+2. Each (key, bucket) of a cut key is reduced to its total, and a window over these
+   totals gives every bucket the aggregate of all earlier ones (its "carry").
+3. A window over (key, bucket) adds the running value inside the bucket to the carry.
 
-Without keys (a global prefix such as a watermark) the bucket table has at most
-``max_buckets`` rows, which is the proven bound that allows broadcasting it.
+The rows are shuffled once, for that last window. Only cut keys have totals, so their
+table does not grow with the number of keys; where no key is cut, the optimizer removes it.
 
 ``with_recent_rows`` builds on the exact per-key row number from the same scan
 to give bounded look-back frames (previous row, last n rows) across bucket
@@ -26,14 +22,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import stored
+
 BUCKET = "_kf_bucket"
+# The bucket of rows whose key is not cut.
+WHOLE = -1
 
-# Target rows per bucket and the most buckets a scan will use. A key's carry
-# window sees at most MAX_BUCKETS rows; a finishing window sees about one bucket.
+# Rows a key may have before it is cut, which is also the target size of a bucket, and
+# the most buckets a scan will use. A key's carry window sees at most MAX_BUCKETS rows.
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
 # Rows per look-back block: a block's window partition holds at most this many
@@ -55,33 +56,47 @@ class Running:
     inclusive: bool = True
 
 
+def _same_keys(keys: Sequence[str], prefix: str) -> Column:
+    """Join condition between ``keys`` and their prefixed copies; null is a key like any other."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
+
+
 def with_order_buckets(
     df: DataFrame,
     order_col: str,
+    keys: Sequence[str] = (),
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """Add ``BUCKET``, a coarse non-decreasing function of a numeric order column.
+    """Add ``BUCKET``: ``WHOLE``, or for large keys a non-decreasing function of the order column.
 
-    A small aggregate reads the row count. When the data needs more than one
-    bucket, the cut points are approximate quantiles of the order column, so
-    buckets hold about ``rows_per_bucket`` rows each even when the values bunch
-    up (a burst of events); a binary search over the cut points (``Bucketizer``)
-    assigns each row. Equal values always share a bucket.
+    The cut points are approximate quantiles over the rows of large keys, so buckets
+    hold about ``rows_per_bucket`` rows each even when the values bunch up (a burst of
+    events). Equal values share a bucket. Without ``keys`` the table is one key.
     """
     from pyspark.ml.feature import Bucketizer
 
-    n = df.agg(F.count(F.col(order_col)).alias("n")).first()["n"]
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket))) if n else 1
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    copies = [F.col(k).alias(f"_kf_large_{k}") for k in keys]
+    sizes = df.groupBy(*copies).agg(F.count(F.lit(1)).alias("_kf_rows")).where(F.col("_kf_rows") > rows_per_bucket)
+    if keys:
+        sizes = stored(sizes, "large-keys")
+    n = sizes.agg(F.sum("_kf_rows")).first()[0]
+    if not n:
+        return df.withColumn(BUCKET, F.lit(WHOLE).cast("long"))
+    is_large = F.lit(True)
+    if keys:
+        # At most one row per ``rows_per_bucket`` rows of input; Spark picks the join by its stored size.
+        df = df.join(sizes, _same_keys(keys, "_kf_large_"), "left")
+        is_large = F.col("_kf_rows").isNotNull()
+    buckets = min(max_buckets, -(-n // rows_per_bucket))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(order_col, probs, max(1e-6, 0.25 / buckets))
+    cuts = df.where(is_large).approxQuantile(order_col, probs, max(1e-6, 0.25 / buckets))
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     as_double = "_kf_order_value"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     placed = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
-    return placed.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop(as_double)
+    bucket = F.when(is_large, F.col(BUCKET)).otherwise(WHOLE).cast("long")
+    return placed.withColumn(BUCKET, bucket).drop(as_double, "_kf_rows", *[f"_kf_large_{k}" for k in keys])
 
 
 def _partial(kind: str, expr: Column) -> Column:
@@ -106,54 +121,53 @@ def running_aggregates(
     specs: Sequence[Running],
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    sum_in_order: bool = False,
 ) -> DataFrame:
     """Add running aggregates per key in ``order`` (the first column numeric).
 
     Exact: the result equals ``agg.over(Window.partitionBy(keys).orderBy(order)
     .rowsBetween(unboundedPreceding, 0 or -1))`` whenever ``order`` is unique
-    within a key, but no task ever holds more than about one bucket of a key.
+    within a key, but no task ever holds more than about one bucket of a large key.
 
-    Plan: per-(key, bucket) totals are a grouped aggregate with map-side
-    combining; a window over that small table turns them into carries; the rows
-    join their carry and a window over (key, bucket) adds the local running
-    value. The join and the final window share one shuffle of the rows.
+    Sums of doubles depend on the order of addition. With ``sum_in_order`` the totals
+    of buckets add their rows in ``order`` too, so a row's exclusive sum has the very
+    bits of the previous row's inclusive one; large keys are sorted twice for it.
     """
     keys = list(keys)
-    order = list(order)
-    # A bucket column already present (from an earlier scan in the same order) is
-    # reused, which saves a statistics pass over the upstream plan.
+    # A bucket column already present (from an earlier scan with the same keys and order)
+    # is reused, which saves a statistics pass over the upstream plan.
     reuse = BUCKET in df.columns
-    data = df if reuse else with_order_buckets(df, order[0], rows_per_bucket, max_buckets)
+    data = df if reuse else with_order_buckets(df, order[0], keys, rows_per_bucket, max_buckets)
     part = keys + [BUCKET]
+    inside = Window.partitionBy(*part).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
 
     totals_of = {}
     for i, spec in enumerate(specs):
         totals_of.setdefault((spec.kind, str(spec.expr)), (f"_kf_t{i}", spec))
-    # Per-(key, bucket) totals combine map-side, so only one small row per key
-    # and bucket and map task is shuffled for them.
-    totals = data.groupBy(*part).agg(*[_partial(spec.kind, spec.expr).alias(col) for col, spec in totals_of.values()])
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    cut = data.where(F.col(BUCKET) != WHOLE)
+    if sum_in_order:
+        running = [_partial(spec.kind, spec.expr).over(upto).alias(col) for col, spec in totals_of.values()]
+        is_last = F.lead(F.col(BUCKET)).over(inside).isNull()
+        totals = cut.select(*part, *running, is_last.alias("_kf_last")).where("_kf_last")
+    else:
+        totals = cut.groupBy(*part).agg(*[_partial(spec.kind, spec.expr).alias(col) for col, spec in totals_of.values()])
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(
-        *part,
+        *[F.col(c).alias(f"_kf_of_{c}") for c in part],
         *[_partial(spec.kind, F.col(col)).over(before).alias(f"{col}_carry") for col, spec in totals_of.values()],
     )
     if not keys:
         # At most max_buckets rows: small by construction.
         carries = F.broadcast(carries)
-    # The join and the window below share the (key, bucket) partitioning: the
-    # rows are shuffled once.
-    joined = data.join(carries, on=part, how="inner")
-    inside = Window.partitionBy(*part).orderBy(*order)
-    out = joined
-    for i, spec in enumerate(specs):
+    out = data.join(carries, _same_keys(part, "_kf_of_"), "left")
+    for spec in specs:
         col, _ = totals_of[(spec.kind, str(spec.expr))]
-        frame = inside.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
+        frame = upto if spec.inclusive else inside.rowsBetween(Window.unboundedPreceding, -1)
         local = _partial(spec.kind, spec.expr).over(frame)
         out = out.withColumn(spec.name, _combine(spec.kind, F.col(f"{col}_carry"), local))
-    drop = [f"{col}_carry" for col, _ in totals_of.values()] + ([] if reuse else [BUCKET])
-    return out.drop(*drop)
+    drop = [f"{col}_carry" for col, _ in totals_of.values()] + [f"_kf_of_{c}" for c in part]
+    return out.drop(*drop, *([] if reuse else [BUCKET]))
 
 
 def with_row_number(

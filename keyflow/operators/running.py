@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import Running, running_aggregates, with_recent_rows, with_row_number
+from keyflow.operators.ordered import (
+    ROWS_PER_BUCKET,
+    Running,
+    running_aggregates,
+    with_recent_rows,
+    with_row_number,
+)
 
 
 def has_value(temperature: str = "temperature") -> Column:
@@ -65,7 +71,7 @@ def running_sum_by_parity(readings: DataFrame, value: str = "ts") -> DataFrame:
     return out.select("seq", "parity", F.col("running_sum").cast("long").alias("running_sum"))
 
 
-def count_avg_changelog(readings: DataFrame) -> DataFrame:
+def count_avg_changelog(readings: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per-sensor (count, mean) as a retract stream: one change set per arriving record.
 
     The first record of a sensor adds its result; each later one retracts the
@@ -89,7 +95,8 @@ def count_avg_changelog(readings: DataFrame) -> DataFrame:
             Running(f"nan_{tag}", "sum", F.col("_nan"), inclusive),
             Running(f"sum_{tag}", "sum", F.col("_fin"), inclusive),
         ]
-    runs = running_aggregates(base, ["id"], ["seq"], specs)
+    # A retraction must equal the addition it takes back to the last bit.
+    runs = running_aggregates(base, ["id"], ["seq"], specs, rows_per_bucket, sum_in_order=True)
 
     def result(tag: str) -> Column:
         nn = F.coalesce(F.col(f"nn_{tag}"), F.lit(0))
@@ -134,13 +141,11 @@ def _frame_mean(values: Column) -> Column:
 
 def sliding_count_avg(readings: DataFrame, size: int = 4) -> DataFrame:
     """After each non-null reading, the mean of the sensor's last ``size`` readings."""
-    from keyflow.functions.numbers import round_2dp
-
     kept = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature")
     out = with_recent_rows(kept, ["id"], ["seq"], size, ["temperature"], name="_recent")
     values = F.col("_recent.temperature")
     return out.select("seq", "id", F.size(values).cast("int").alias("n"), _frame_mean(values).alias("avg_temp")).withColumn(
-        "avg_temp_2dp", round_2dp("avg_temp")
+        "avg_temp_2dp", F.round("avg_temp", 2)
     )
 
 

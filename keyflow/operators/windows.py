@@ -120,7 +120,7 @@ def session_int_sum(readings: DataFrame, gap: int = 60) -> DataFrame:
     grouped aggregate, so a sensor that never pauses is still split across tasks.
     """
     # Both ordered scans below run in (ts, seq) order and share one bucketing.
-    rows = with_order_buckets(readings.select("seq", "id", "ts", "temperature"), "ts")
+    rows = with_order_buckets(readings.select("seq", "id", "ts", "temperature"), "ts", ["id"])
     paired = with_previous_row(rows, ["id"], ["ts", "seq"], [], name="_prev")
     prev_ts = F.col("_prev._o0")
     starts = paired.withColumn(

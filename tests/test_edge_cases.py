@@ -11,9 +11,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyflow.functions.numbers import double_text, round_half_up_text
+from keyflow.functions.numbers import double_text
 from keyflow.functions.text import split_drop_trailing
-from keyflow.operators import alerts, lateness, routing, windows
+from keyflow.operators import alerts, lateness, routing, running, windows
 from keyflow.sources.parsing import parse_lines
 
 SCHEMA = "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE"
@@ -203,4 +203,9 @@ def test_number_text():
              123456789.0: "1.23456789E8", -3.9: "-3.9", 0.1 + 0.2: "0.30000000000000004", float("nan"): "NaN"}
     for value, text in cases.items():
         assert double_text(value) == text
-    assert round_half_up_text(1.005) == 1.01 and round_half_up_text(-2.675) == -2.68
+
+
+def test_means_round_halves_away_from_zero(spark):
+    rows = spark.createDataFrame([(1, "a", 1.005), (2, "b", -2.675), (3, "c", float("nan"))], "seq BIGINT, id STRING, temperature DOUBLE")
+    got = {r["id"]: r["avg_temp_2dp"] for r in running.sliding_count_avg(rows).collect()}
+    assert got["a"] == 1.01 and got["b"] == -2.68 and got["c"] != got["c"]

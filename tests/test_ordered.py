@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Running, running_aggregates, with_previous_row, with_recent_rows
+from keyflow.operators.running import count_avg_changelog
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +20,7 @@ def rows(spark):
     rnd = random.Random(7)
     data = []
     for seq in range(600):
-        key = "hot" if seq % 3 == 0 else f"k{rnd.randint(0, 40)}"
+        key = "hot" if seq % 3 == 0 else None if seq % 20 == 1 else f"k{rnd.randint(0, 40)}"
         value = None if rnd.random() < 0.05 else round(rnd.uniform(-20, 40), 1)
         data.append((seq * 3 + rnd.randint(0, 2), key, rnd.randint(0, 50), value))
     return spark.createDataFrame(data, "seq BIGINT, id STRING, ts BIGINT, v DOUBLE")
@@ -79,3 +80,16 @@ def test_previous_row_matches_lag(spark, rows):
     got_rows = {r["seq"]: (None if r["p"] is None else (r["p"]["v"], r["p"]["_o1"])) for r in got.collect()}
     want_rows = {r["seq"]: (None if r["ps"] is None else (r["pv"], r["ps"])) for r in want.collect()}
     assert got_rows == want_rows
+
+
+@pytest.mark.parametrize("rows_per_bucket", [7, 100000])
+def test_changelog_nets_to_the_final_result(spark, rows, rows_per_bucket):
+    readings = rows.repartition(7).select("seq", "id", F.col("v").alias("temperature"))
+    changes = count_avg_changelog(readings, rows_per_bucket)
+    sign = F.when(F.col("is_add"), 1).otherwise(-1)
+    left = changes.groupBy("id", "cnt", "avg_temp").agg(F.sum(sign).alias("net")).where("net != 0").collect()
+    want = {r["id"]: (r["n"], r["m"]) for r in readings.groupBy("id").agg(F.count("*").alias("n"), F.avg("temperature").alias("m")).collect()}
+    assert len(left) == len(want) and all(r["net"] == 1 for r in left)
+    for r in left:
+        n, mean = want[r["id"]]
+        assert r["cnt"] == n and (r["avg_temp"] == mean or abs(r["avg_temp"] - mean) < 1e-9)
