@@ -1,11 +1,9 @@
-"""Helpers shared by the corpus operators: words, row keys, stored tables, bounded broadcasts."""
+"""Helpers shared by the corpus operators: words, row keys, bounded broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from keyflow.session import new_work_dir
-
 #: White space between words: the blank and the control characters from tab to carriage return.
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 
@@ -25,14 +23,6 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back: it is computed
-    once, and a lost executor costs no recomputation."""
-    path = f"{new_work_dir(table.sparkSession, name)}/table"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; a larger one is
     left to a shuffled join, where adaptive execution splits hot keys."""

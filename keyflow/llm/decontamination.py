@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from keyflow.llm.common import broadcast_if_small, documents, stored, text_key
+from keyflow.llm.common import broadcast_if_small, documents, text_key
+from keyflow.session import stored
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything in ASCII but digits and small letters.

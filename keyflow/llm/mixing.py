@@ -17,8 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from keyflow.llm.common import broadcast_if_small, documents, stored, text_key, words
-from keyflow.session import ship_package
+from keyflow.llm.common import broadcast_if_small, documents, text_key, words
+from keyflow.session import ship_package, stored
 
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
 _TURN_KEYS = [np.uint64(0x1F83D9AB), np.uint64(0x5BE0CD19), np.uint64(0x3C6EF372), np.uint64(0xA54FF53A)]

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from keyflow.llm.common import broadcast_if_small, documents, stored, words
+from keyflow.llm.common import broadcast_if_small, documents, words
+from keyflow.session import stored
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

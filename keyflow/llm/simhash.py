@@ -25,9 +25,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from keyflow.llm.common import documents, stored, text_key
+from keyflow.llm.common import documents, text_key
 from keyflow.llm.components import components
-from keyflow.session import ship_package
+from keyflow.session import ship_package, stored
 
 
 def simhash(text: bytes | None, shingle: int, seed: int = 42) -> int:
