@@ -9,8 +9,8 @@ Two transports each:
 * ``Redis...`` / ``Elasticsearch...`` write from executors with one pipelined or
   bulk request per partition. Their client libraries are optional imports.
 * ``Table...`` keep the hash or index as a Parquet table in a shared folder and
-  merge each write into a new version (entries of the write replace earlier
-  entries with the same key). They need nothing but Spark, so jobs and tests can
+  add each write to it (entries of the write replace earlier entries with the
+  same key). They need nothing but Spark, so jobs and tests can
   run without external services.
 """
 
@@ -40,28 +40,28 @@ def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int
 
 
 class VersionedTable:
-    """A keyed Parquet table where each merge writes a complete new version."""
+    """A keyed Parquet table: each merge adds a folder with its rows only, and a read takes
+    the newest row of every key."""
 
     def __init__(self, root: str, key: str | list[str]):
         self.root = root.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        versions = _versions(spark, self.root)
-        if not versions:
+        folders = [f"{self.root}/v={v}" for v in _versions(spark, self.root)]
+        if not folders:
             return None
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(f"{self.root}/v={versions[-1]}")
+        reader = spark.read.option("basePath", self.root)
+        rows = (reader.schema(f"{schema}, v BIGINT") if schema else reader).parquet(*folders)
+        columns = [c for c in rows.columns if c != "v"]
+        newest = F.max_by(F.struct(*columns), "v").alias("row")
+        return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key]).agg(newest).select("row.*")
 
     def merge(self, rows: DataFrame) -> None:
         """Replace rows with the same key and add new keys (rows hold one row per key)."""
-        spark = rows.sparkSession
-        current = self.read(spark)
-        merged = rows if current is None else current.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
         # Every merge writes a folder that did not exist; an unfinished one is skipped.
-        taken = _versions(spark, self.root, complete=False)
-        nxt = (taken[-1] + 1) if taken else 0
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v={nxt}")
+        taken = _versions(rows.sparkSession, self.root, complete=False)
+        rows.write.mode("errorifexists").parquet(f"{self.root}/v={taken[-1] + 1 if taken else 0}")
 
 
 class TableHashStore:
