@@ -79,8 +79,8 @@ def jump_alerts(
     """Jump alerts on a stream, with the previous value per key kept in state.
 
     With ``shards`` the keys are grouped into hash shards that each keep their
-    keys' previous values in one state value (fewer state round trips for many
-    keys); without, each key has its own state.
+    keys' previous values in a map (no group to set up per key); without, each key
+    is a group of its own.
     """
     cols = list(dict.fromkeys([*order, *carry, key, "temperature"]))
     kept = stream.where(F.col("temperature").isNotNull()).select(*cols)
@@ -133,8 +133,8 @@ def sharded_running_count(
 ) -> DataFrame:
     """1, 2, 3, ... per string key in ``order``, for streams with very many small keys.
 
-    Keys are grouped into ``shards`` hash shards, each keeping its keys' counts in
-    one state value, which saves a state round trip per key and batch.
+    Keys are grouped into ``shards`` hash shards, each keeping its keys' counts in a
+    map, which saves the set-up of a group per key and batch.
     """
     fields = {f.name: f.dataType for f in stream.schema.fields}
     schema = T.StructType([T.StructField(c, fields[c]) for c in carry] + [T.StructField(name, T.LongType())])
