@@ -177,14 +177,18 @@ def source_mix(spark, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: a row for each pass that takes words of a
-    document. Its text is the whole text, or the words taken if a pass ends within the document."""
+    """The mix as documents with the columns of ``docs``: for each pass, a row for each unbroken run of
+    words taken from a document.
+
+    Its text is the whole text if all words are taken. Where a source's last pass takes only some of
+    its blocks, documents at the borders of these blocks are cut, and one may give several rows.
+    """
     held, pieces = mix(docs, [f"`{c}`" for c in docs.columns])
-    parts = pieces.groupBy("doc", "pass").agg(F.sum("n").alias("taken"), F.sort_array(F.collect_list(F.struct("first", "n"))).alias("parts"))
-    rows = held.join(parts, "doc")
-    word = words(F.col("kept.text"))
-    some = F.flatten(F.transform("parts", lambda p: F.slice("words", (p["first"] + 1).cast("int"), p["n"].cast("int"))))
-    rows = rows.withColumn("words", F.when(F.col("taken") < F.col("size"), word))
+    # The words left out before a piece are the same for all pieces of a run.
+    upto = F.sum("n").over(Window.partitionBy("doc", "pass").orderBy("first")) - F.col("n")
+    runs = pieces.withColumn("left_out", F.col("first") - upto).groupBy("doc", "pass", "left_out")
+    rows = held.join(runs.agg(F.min("first").alias("first"), F.sum("n").alias("taken")), "doc")
+    some = F.slice(words(F.col("kept.text")), (F.col("first") + 1).cast("int"), F.col("taken").cast("int"))
     rows = rows.withColumn("mixed", F.when(F.col("taken") < F.col("size"), F.concat_ws(" ", some)).otherwise(F.col("kept.text")))
     new = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
     return rows.select(*[new.get(c, F.col(f"kept.`{c}`")).alias(c) for c in docs.columns])

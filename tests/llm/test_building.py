@@ -48,6 +48,13 @@ def test_mixed_documents_hold_their_own_words(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_text_is_not_joined_across_gaps(spark):
+    rows = [(i, " ".join(map(str, range(20_000))), "en", source, 1) for i, source in enumerate("ab")]
+    mixed = [(r["doc_id"], [int(w) for w in r["text"].split()]) for r in mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert all(taken == list(range(taken[0], taken[0] + len(taken))) for _, taken in mixed)
+    assert sum(len(taken) for _, taken in mixed) == 40_000 and sum(i == 1 for i, _ in mixed) > 1
+
+
 def test_shards_take_equal_turns(docs):
     names = [f"n{i}" for i in range(7)]
     table = sharding.fill_table(names, 1009)
