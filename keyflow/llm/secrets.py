@@ -7,7 +7,7 @@ of its character class is a secret, unless the allow list knows it or a known fo
 already covers it.
 
 Defined cases: a null text is empty; repeated rows give repeated results; matches do not
-overlap within a kind and are taken from the left; random strings over 256 characters are
+overlap within a kind and are taken from the left; random strings over 275 characters are
 reported in pieces; an empty table gives an empty result. Offsets count code points.
 """
 
@@ -23,7 +23,9 @@ _VALUE = "[A-Za-z0-9+/_.=-]+"
 _ASSIGN = f"((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?({_VALUE})"
 #: Known formats by kind, in the order that breaks ties.
 FORMATS = {"assign": _ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}"}
-RANDOM = "[A-Za-z0-9+/_=-]{20,256}"
+_RANDOM_CHAR = "[A-Za-z0-9+/_=-]"
+#: A piece of a long string; the last one takes in a rest that is too short for a piece of its own.
+RANDOM = f"{_RANDOM_CHAR}{{20,256}}(?:{_RANDOM_CHAR}{{1,19}}(?!{_RANDOM_CHAR}))?"
 WINDOW = 20
 #: Bits per character that a window must exceed: hexadecimal strings, all others.
 ENTROPY_HEX, ENTROPY_ANY = 3.0, 3.7
