@@ -5,7 +5,7 @@ task, so a sensor holding a third of all readings would run in a single task.
 The functions here cut such keys, and only those, into ranges ("buckets"):
 
 1. ``with_order_buckets`` counts the rows per key. Keys of more rows than a bucket
-   holds are cut at approximate quantiles of the order column; all others stay whole.
+   holds are cut along the order column, by counts per slice; all others stay whole.
 2. Each (key, bucket) of a cut key is reduced to its total, and a window over these
    totals gives every bucket the aggregate of all earlier ones (its "carry").
 3. A window over (key, bucket) adds the running value inside the bucket to the carry.
@@ -70,33 +70,44 @@ def with_order_buckets(
 ) -> DataFrame:
     """Add ``BUCKET``: ``WHOLE``, or for large keys a non-decreasing function of the order column.
 
-    The cut points are approximate quantiles over the rows of large keys, so buckets
-    hold about ``rows_per_bucket`` rows each even when the values bunch up (a burst of
-    events). Equal values share a bucket. Without ``keys`` the table is one key.
+    The values of a large key are cut into slices of equal width, the rows of each slice
+    are counted, and neighbouring slices are joined into buckets of about
+    ``rows_per_bucket`` rows. A slice that alone holds more (a burst of events) is cut
+    again, so only rows that share one value stay together. Nulls come first. Without
+    ``keys`` the table is one key.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    copies = [F.col(k).alias(f"_kf_large_{k}") for k in keys]
-    sizes = df.groupBy(*copies).agg(F.count(F.lit(1)).alias("_kf_rows")).where(F.col("_kf_rows") > rows_per_bucket)
+    value = F.col(order_col).cast("double")
+    summary = [F.count(F.lit(1)).alias("_kf_rows"), F.min(value).alias("_kf_lo"), F.max(value).alias("_kf_hi")]
+    large = df.groupBy(*[F.col(k).alias(f"_kf_of_{k}") for k in keys]).agg(*summary).where(F.col("_kf_rows") > rows_per_bucket)
     if keys:
-        sizes = stored(sizes, "large-keys")
-    n = sizes.agg(F.sum("_kf_rows")).first()[0]
+        large = stored(large, "large-keys")
+    n, lowest, highest = large.agg(F.sum("_kf_rows"), F.min("_kf_lo"), F.max("_kf_hi")).first()
     if not n:
         return df.withColumn(BUCKET, F.lit(WHOLE).cast("long"))
-    is_large = F.lit(True)
-    if keys:
-        # At most one row per ``rows_per_bucket`` rows of input; Spark picks the join by its stored size.
-        df = df.join(sizes, _same_keys(keys, "_kf_large_"), "left")
-        is_large = F.col("_kf_rows").isNotNull()
-    buckets = min(max_buckets, -(-n // rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.where(is_large).approxQuantile(order_col, probs, max(1e-6, 0.25 / buckets))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    as_double = "_kf_order_value"
-    bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
-    placed = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
-    bucket = F.when(is_large, F.col(BUCKET)).otherwise(WHOLE).cast("long")
-    return placed.withColumn(BUCKET, bucket).drop(as_double, "_kf_rows", *[f"_kf_large_{k}" for k in keys])
+    size = max(rows_per_bucket, -(-n // max_buckets))
+
+    # The tables joined here hold a few rows per bucket; Spark picks the join by their stored size.
+    placed, slices, found = df, [], large
+    while not slices or not large.isEmpty():
+        part = [*keys, *slices]
+        share = (value - F.col("_kf_lo")) / (F.col("_kf_hi") - F.col("_kf_lo"))
+        at = F.floor(F.when(F.col("_kf_hi") > F.col("_kf_lo"), share).otherwise(0.0) * F.ceil(4 * F.col("_kf_rows") / size))
+        if part:
+            joined = placed.join(large, _same_keys(part, "_kf_of_"), "left")
+        else:
+            joined = placed.withColumns({"_kf_rows": F.lit(n), "_kf_lo": F.lit(lowest), "_kf_hi": F.lit(highest)})
+        slices.append(f"_kf_slice{len(slices)}")
+        inside = F.when(F.col("_kf_rows").isNotNull(), F.coalesce(at, F.lit(-1)))
+        placed = joined.withColumn(slices[-1], inside).select(*placed.columns, slices[-1])
+        part = [F.col(c).alias(f"_kf_of_{c}") for c in [*keys, *slices]]
+        found = stored(placed.where(F.col(slices[0]).isNotNull()).groupBy(*part).agg(*summary), "order-slices")
+        large = found.where((F.col("_kf_rows") > size) & (F.col("_kf_lo") < F.col("_kf_hi")))
+
+    earlier = Window.partitionBy(*[f"_kf_of_{k}" for k in keys]).orderBy(*[f"_kf_of_{c}" for c in slices])
+    rows_before = F.sum("_kf_rows").over(earlier) - F.col("_kf_rows")
+    buckets = found.withColumn("_kf_at", F.floor(rows_before / size)).drop("_kf_rows", "_kf_lo", "_kf_hi")
+    out = placed.join(buckets, _same_keys([*keys, *slices], "_kf_of_"), "left")
+    return out.select(*df.columns, F.coalesce("_kf_at", F.lit(WHOLE)).cast("long").alias(BUCKET))
 
 
 def _partial(kind: str, expr: Column) -> Column:

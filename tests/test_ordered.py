@@ -6,12 +6,13 @@ other keys.
 """
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import Running, running_aggregates, with_previous_row, with_recent_rows
+from keyflow.operators.ordered import BUCKET, Running, running_aggregates, with_order_buckets, with_previous_row, with_recent_rows
 from keyflow.operators.running import count_avg_changelog
 
 
@@ -93,3 +94,16 @@ def test_changelog_nets_to_the_final_result(spark, rows, rows_per_bucket):
     for r in left:
         n, mean = want[r["id"]]
         assert r["cnt"] == n and (r["avg_temp"] == mean or abs(r["avg_temp"] - mean) < 1e-9)
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_buckets_follow_the_order_and_stay_small_where_values_bunch_up(spark, keys):
+    values = [2**i for i in range(40)] + list(range(100_000, 100_200)) + [10**12] * 30 + [None] * 3
+    data = spark.createDataFrame([("hot", v) for v in values] + [("small", 5)], "id STRING, seq BIGINT")
+    placed = [tuple(r) for r in with_order_buckets(data, "seq", keys, rows_per_bucket=20).select("id", "seq", BUCKET).collect()]
+    assert len(placed) == len(values) + 1
+    hot = sorted((-1 if v is None else v, b) for k, v, b in placed if k == "hot")
+    assert [b for _, b in hot] == sorted(b for _, b in hot)
+    sizes = Counter(b for v, b in hot if v < 10**12)
+    assert max(sizes.values()) <= 40 and len(sizes) >= 10
+    assert len({b for v, b in hot if v == 10**12}) == 1
