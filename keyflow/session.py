@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,9 +85,42 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+#: Folders of the tables stored so far by the innermost :func:`distilled` that is running.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back: it is computed
     once, and a lost executor costs no recomputation."""
-    path = f"{new_work_dir(table.sparkSession, name)}/table"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    folder = new_work_dir(table.sparkSession, name)
+    if _made.get() is not None:
+        _made.get().append(folder)
+    table.write.parquet(f"{folder}/table")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/table")
+
+
+def distilled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``build`` returns, then remove all tables stored while it was built.
+
+    For results much smaller than what leads to them. Other tables made by ``build`` must not
+    be used afterwards.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        table = build()
+        _made.reset(outer)
+        result = stored(table, name)
+    finally:
+        if _made.get() is made:
+            _made.reset(outer)
+        for folder in made:
+            _remove(folder)
+    return result
+
+
+def _remove(folder: str) -> None:
+    """Remove a working folder that :func:`stored` has made, wherever it lies."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
