@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from keyflow.llm.common import broadcast_if_small, documents, text_key
-from keyflow.session import stored
+from keyflow.session import distilled, stored
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything in ASCII but digits and small letters.
@@ -175,12 +175,16 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark passage, exact or with single words changed, with their columns as they came."""
+def contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, text_key)`` of the documents that hold a benchmark passage, exact or with single words changed."""
     index, items = index_for(docs, benchmark, window)
     hits = phrase_matches(aligned_words(index, items), items).select("doc").union(near_matches(index, items).select("doc")).distinct()
-    keys = index.where("code = -1").select("doc", "doc_id", "text_key")
-    found = broadcast_if_small(stored(keys.join(hits, "doc").select("doc_id", "text_key").distinct(), "contaminated"))
+    return index.where("code = -1").join(hits, "doc").select("doc_id", "text_key").distinct()
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without any benchmark passage, exact or with single words changed, with their columns as they came."""
+    found = broadcast_if_small(distilled(lambda: contaminated(docs, benchmark, window), "contaminated"))
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (text_key(F.col("row.text")) == F.col("text_key"))
     return rows.join(found, same, "left_anti").select("row.*")

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from keyflow.llm.common import broadcast_if_small, documents, text_key, words
-from keyflow.session import ship_package, stored
+from keyflow.session import distilled, ship_package, stored
 
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
 _TURN_KEYS = [np.uint64(0x1F83D9AB), np.uint64(0x5BE0CD19), np.uint64(0x3C6EF372), np.uint64(0xA54FF53A)]
@@ -137,7 +137,7 @@ def deal_slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) ->
 
 
 def mix(
-    docs: DataFrame, keep: list[str], weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
+    docs: DataFrame, keep: list[str | Column], weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
     block: int = 2048, shard_blocks: int = 4096, seed: int = 7,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents ``(doc, kept, size, source_size, target)`` and the pieces of the mix.
@@ -176,18 +176,32 @@ def source_mix(spark, tables_dir: str) -> DataFrame:
     )
 
 
+def taken_runs(docs: DataFrame, row: Column) -> DataFrame:
+    """The unbroken runs of words that the mix takes: ``(row, size, first, taken)``, one row for each pass."""
+    held, pieces = mix(docs, [row.alias("row")])
+    # The words left out before a piece are the same for all pieces of a run.
+    upto = F.sum("n").over(Window.partitionBy("doc", "pass").orderBy("first")) - F.col("n")
+    runs = pieces.withColumn("left_out", F.col("first") - upto).groupBy("doc", "pass", "left_out")
+    runs = runs.agg(F.min("first").alias("first"), F.sum("n").alias("taken"))
+    return held.join(runs, "doc").select("kept.row", "size", "first", "taken")
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents with the columns of ``docs``: for each pass, a row for each unbroken run of
     words taken from a document.
 
     Its text is the whole text if all words are taken. Where a source's last pass takes only some of
     its blocks, documents at the borders of these blocks are cut, and one may give several rows.
+
+    What to take is worked out without the texts, which are then joined once. Equal rows share
+    one copy of their text there.
     """
-    held, pieces = mix(docs, [f"`{c}`" for c in docs.columns])
-    # The words left out before a piece are the same for all pieces of a run.
-    upto = F.sum("n").over(Window.partitionBy("doc", "pass").orderBy("first")) - F.col("n")
-    runs = pieces.withColumn("left_out", F.col("first") - upto).groupBy("doc", "pass", "left_out")
-    rows = held.join(runs.agg(F.min("first").alias("first"), F.sum("n").alias("taken")), "doc")
+    columns = [f"`{c}`" for c in docs.columns]
+    row = F.struct(F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+    runs = distilled(lambda: taken_runs(docs, row), "mix-runs")
+    texts = docs.select(F.struct(*columns).alias("kept"), row.alias("row"))
+    texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1")
+    rows = texts.join(runs, "row")
     some = F.slice(words(F.col("kept.text")), (F.col("first") + 1).cast("int"), F.col("taken").cast("int"))
     rows = rows.withColumn("mixed", F.when(F.col("taken") < F.col("size"), F.concat_ws(" ", some)).otherwise(F.col("kept.text")))
     new = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}

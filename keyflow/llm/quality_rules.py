@@ -113,7 +113,13 @@ def document_quality(spark, tables_dir: str) -> DataFrame:
     return judge(documents(spark, tables_dir), ["doc_id"]).select("doc.doc_id", *MEASURES, "base_failed", "kept", "host_rate")
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they came."""
-    judged = judge(docs, [f"`{c}`" for c in docs.columns])
-    return judged.where("kept").select("doc.*")
+def keep_good_documents(docs: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
+    """The documents that pass, with their columns as they came.
+
+    The texts are measured twice, for the hosts and for the verdict, which costs less than to store
+    or shuffle them with their measures.
+    """
+    measured = measure(docs, [f"`{c}`" for c in docs.columns]).withColumn("failed", base_failed() | breaks_style())
+    hosts = broadcast_if_small(host_verdicts(measured, max_host_rate).select(F.col("host").alias("of"), "bad_host"))
+    joined = measured.join(hosts, F.col("host").eqNullSafe(F.col("of")), "left")
+    return joined.where(F.when(F.col("bad_host"), False).otherwise(~F.col("failed"))).select("doc.*")

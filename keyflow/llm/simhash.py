@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from keyflow.llm.common import documents, text_key
 from keyflow.llm.components import components
-from keyflow.session import ship_package, stored
+from keyflow.session import distilled, ship_package, stored
 
 
 def simhash(text: bytes | None, shingle: int, seed: int = 42) -> int:
@@ -119,12 +119,17 @@ def near_duplicate_documents(spark, tables_dir: str) -> DataFrame:
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of every group, the one with the lowest id, with its columns as they came."""
+def first_of_groups(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(id, key)`` of the document with the lowest id in every group; a null id is given as zero."""
     grouped = group_near_duplicates(docs, shingle, max_bits)
     lowest = F.col("doc_id").eqNullSafe(F.col("component_id"))
     first = grouped.where(lowest).groupBy("root").agg(F.first("doc_id").alias("id"), F.min("text_key").alias("key"))
-    first = first.select(F.coalesce("id", F.lit(0)).alias("id"), "key")
+    return first.select(F.coalesce("id", F.lit(0)).alias("id"), "key")
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of every group, the one with the lowest id, with its columns as they came."""
+    first = distilled(lambda: first_of_groups(docs, shingle, max_bits), "simhash-first")
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"))
     rows = rows.select("doc", F.coalesce("doc.doc_id", F.lit(0)).alias("id"), text_key(F.col("doc.text")).alias("key"))
     copy = F.row_number().over(Window.partitionBy("id", "key").orderBy("id"))
