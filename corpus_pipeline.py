@@ -14,7 +14,7 @@ from keyflow.llm.mixing import mix_documents
 from keyflow.llm.quality_rules import keep_good_documents
 from keyflow.llm.sharding import place
 from keyflow.llm.simhash import keep_one_per_group
-from keyflow.session import stored
+from keyflow.session import distilled
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``."""
-    docs = documents(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    """Apply all stages to the documents of ``tables_dir``.
+
+    What a stage has stored, its input included, is removed once its output is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return documents(spark, tables_dir)
+        *earlier, (name, stage) = stages
+        return distilled(lambda: stage(spark, after(earlier), tables_dir), name.replace(" ", "-"))
+
+    return after(STAGES)
