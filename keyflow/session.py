@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-#: Folders of the tables stored so far by the innermost :func:`distilled` that is running.
+#: Folders of the tables stored so far by the innermost :func:`scratch_tables` that is open.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
@@ -99,28 +100,36 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/table")
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that :func:`stored` makes inside this block when it ends."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            remove_made(folder)
+
+
 def distilled(build: Callable[[], DataFrame], name: str) -> DataFrame:
     """Store the table that ``build`` returns, then remove all tables stored while it was built.
 
     For results much smaller than what leads to them. Other tables made by ``build`` must not
     be used afterwards.
     """
-    made: list[str] = []
-    outer = _made.set(made)
-    try:
+    outer = _made.get()
+    with scratch_tables():
         table = build()
-        _made.reset(outer)
+        inner = _made.set(outer)
         result = stored(table, name)
-    finally:
-        if _made.get() is made:
-            _made.reset(outer)
-        for folder in made:
-            _remove(folder)
+        _made.reset(inner)
     return result
 
 
-def _remove(folder: str) -> None:
-    """Remove a working folder that :func:`stored` has made, wherever it lies."""
+def remove_made(folder: str) -> None:
+    """Remove a working folder that the caller has made in this run, wherever it lies."""
     context = SparkSession.active().sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
