@@ -1,174 +1,95 @@
-"""Rules that see a key's rows in event-time order, however the stream delivers them.
+"""Alert streams that see a sensor's rows in event-time order, however they are delivered.
 
-Rows wait in state until the watermark has passed them; then they are sorted and handed
-to the rule, so the result does not depend on where micro-batches end. Rows that still
-wait when the input ends are handed over by :func:`finish`, which reads the committed
-state and leaves it as it is: a resumed stream goes on from there.
-
-A row that arrives later than the delay allows is not dropped. It is handed over with the
-next rows of its key.
+Rows wait in stored state until the clock, less a delay, has passed them. Then the alert
+operators for stored tables run over them and over a row or two per sensor that stand for
+what came before, so results do not depend on where micro-batches end. A row later than the
+delay allows is not dropped: it is taken with the next ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-
-class JumpRule:
-    """Alert when a value differs from the key's previous one by ``threshold`` or more.
-
-    NaN becomes the previous value but never alerts. ``carry`` names the columns that
-    identify the row in an alert.
-    """
-
-    state = T.StructType([T.StructField("last", T.DoubleType())])
-
-    def __init__(self, key: str, carry: Sequence[str], threshold: float = 10.0):
-        self.key, self.carry, self.threshold = key, list(carry), threshold
+from collections.abc import Sequence
 
-    def apply(self, key, state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        before = rows["temperature"].shift(1)
-        if state is not None:
-            before.iloc[0] = state[0]
-        # A first row has no previous value; its NaN compares as false.
-        alert = (rows["temperature"] - before).abs() >= self.threshold
-        out = rows.loc[alert, self.carry].copy()
-        out[self.key] = key
-        out["previous_temperature"], out["temperature"] = before[alert], rows.loc[alert, "temperature"]
-        return (float(rows["temperature"].iloc[-1]),), out
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    def end(self, key, state: tuple) -> pd.DataFrame:
-        """The end of the input alerts of nothing."""
-        return pd.DataFrame(columns=[*self.carry, self.key, "previous_temperature", "temperature"])
+from keyflow.operators.alerts import jump_alerts, rise_alerts
+from keyflow.session import stored
+from keyflow.streaming.stepwise import CLOCK, StepJob
 
 
-class RiseRule:
-    """Alert when a value rises and no fall follows within ``interval`` of event time.
+class InOrderAlerts(StepJob):
+    """Waits for rows to be complete up to a point of event time.
 
-    State: the last value and the pending timer (start, due). A pending timer due at or
-    before a row's ts fires first; then a strict rise starts a timer if none is pending,
-    and a strict fall cancels it.
+    ``order`` starts with the event time; ``clock`` and ``delay`` count in its unit.
     """
 
-    MIN_POSITIVE = 4.9e-324
-    state = T.StructType(
-        [T.StructField("last", T.DoubleType()), T.StructField("started", T.LongType()), T.StructField("due", T.LongType())]
-    )
+    def __init__(self, order: Sequence[str], types: str, clock: Column, delay: int, alerts: str, sensors: str):
+        self.order, self.clock, self.delay = list(order), clock, delay
+        self.outputs = {"alerts": alerts}
+        self.state = {"clock": CLOCK, "waiting": f"id STRING, {types}, temperature DOUBLE", "sensors": sensors}
+
+    def apply(self, rows: DataFrame, sensors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Alerts of ``rows``, alerts that further rows may still cancel, and the new ``sensors``."""
+        raise NotImplementedError
+
+    def step(self, batch, state):
+        columns = state["waiting"].columns
+        rows = stored(batch.select(*columns, self.clock.cast("long").alias("_clock")), "ordered-batch")
+        known = rows.select(F.col("_clock").alias("highest")).unionByName(state["clock"])
+        highest = known.agg(F.max("highest")).first()[0]
+        passed = F.coalesce(F.col(self.order[0]) < F.lit(None if highest is None else highest - self.delay).cast("long"), F.lit(False))
+        waiting = rows.select(*columns).unionByName(state["waiting"])
+        alerts, _, sensors = self.apply(waiting.where(passed), state["sensors"])
+        clock = batch.sparkSession.createDataFrame([] if highest is None else [(highest,)], CLOCK)
+        return {"alerts": alerts}, {"clock": clock, "waiting": waiting.where(~passed), "sensors": sensors}
+
+    def end(self, state):
+        alerts, open_, _ = self.apply(state["waiting"], state["sensors"])
+        return {"alerts": alerts.unionByName(open_)}
+
+
+class JumpAlerts(InOrderAlerts):
+    """Alerts where a temperature differs from the sensor's previous one by ``threshold`` or more."""
+
+    def __init__(self, order: Sequence[str], types: str, carry: str, clock: Column, delay: int, threshold: float = 10.0):
+        alerts = f"{carry}, id STRING, previous_temperature DOUBLE, temperature DOUBLE"
+        super().__init__(order, types, clock, delay, alerts, f"id STRING, {types}, temperature DOUBLE")
+        self.carry, self.threshold = [part.strip().split(" ")[0] for part in carry.split(",")], threshold
+
+    def apply(self, rows, sensors):
+        # Each sensor's last row stands before its new ones and has had its own alert.
+        both = rows.where("temperature IS NOT NULL").withColumn("known", F.lit(False)).unionByName(sensors.withColumn("known", F.lit(True)))
+        both = stored(both, "jump-rows")
+        found = jump_alerts(both, self.threshold, order=tuple(self.order), carry=(*self.carry, "known"))
+        last = both.groupBy("id").agg(F.max_by(F.struct(*[c for c in sensors.columns if c != "id"]), F.struct(*self.order)).alias("last"))
+        alerts = found.where("NOT known").drop("known")
+        return alerts, alerts.limit(0), last.select("id", "last.*")
+
+
+class RiseAlerts(InOrderAlerts):
+    """Alerts where a finite temperature rises and no fall follows within ``interval`` seconds.
+
+    A sensor's state is its last temperature and the start of the timer still running, if any.
+    """
 
-    def __init__(self, interval: int = 10):
+    def __init__(self, delay: int, interval: int = 10):
+        alerts, sensors = "id STRING, started_at BIGINT, fired_at BIGINT", "id STRING, ts BIGINT, temperature DOUBLE, started_at BIGINT"
+        super().__init__(["ts", "seq"], "ts BIGINT, seq BIGINT", F.col("ts"), delay, alerts, sensors)
         self.interval = interval
 
-    def apply(self, key, state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        last, started, due = state or (self.MIN_POSITIVE, None, None)
-        fired = []
-        for ts, value in zip(rows["ts"].tolist(), rows["temperature"].tolist()):
-            if due is not None and due <= ts:
-                fired.append((key, started, due))
-                started = due = None
-            if value > last and due is None:
-                started, due = ts, ts + self.interval
-            elif value < last:
-                started = due = None
-            last = value
-        return (last, started, due), self.alerts(fired)
-
-    def end(self, key, state: tuple) -> pd.DataFrame:
-        """A timer still pending fires when the input ends."""
-        return self.alerts([(key, *state[1:])] if state[2] is not None else [])
-
-    @staticmethod
-    def alerts(fired: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(fired, columns=["id", "started_at", "fired_at"])
-
-
-class InOrderProcessor(StatefulProcessor):
-    """Keeps a key's rows until the watermark passes ``order[0]``, which counts ``unit_ms`` milliseconds."""
-
-    def __init__(self, rule, held: T.StructType, order: Sequence[str], unit_ms: int):
-        self.rule, self.schema, self.order, self.unit_ms = rule, held, list(order), unit_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("state", self.rule.state)
-        self.held = handle.getListState("held", self.schema)
-
-    def _wake_after(self, time: int) -> None:
-        self.handle.registerTimer(min(max(int(time) * self.unit_ms, 0) + 1, (1 << 63) - 1))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for part in rows:
-            if len(part):
-                self.held.appendList(list(part[self.schema.names].itertuples(index=False, name=None)))
-                first = part[self.order[0]].min()
-                earliest = first if earliest is None else min(earliest, first)
-        if earliest is not None:
-            self._wake_after(earliest)
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        rows = pd.DataFrame(list(self.held.get()) if self.held.exists() else [], columns=self.schema.names)
-        passed = rows[self.order[0]] < timerValues.getCurrentWatermarkInMs() / self.unit_ms
-        if not passed.any():
-            return
-        rest = rows[~passed]
-        if len(rest):
-            self.held.put(list(rest.itertuples(index=False, name=None)))
-            self._wake_after(rest[self.order[0]].min())
-        else:
-            self.held.clear()
-        before = tuple(self.state.get()) if self.state.exists() else None
-        after, out = self.rule.apply(key[0], before, rows[passed].sort_values(self.order, ignore_index=True))
-        self.state.update(after)
-        if len(out):
-            yield out
-
-    def close(self) -> None:
-        return None
-
-
-def in_event_order(
-    stream: DataFrame, key: str, rule, order: Sequence[str], clock: Column, delay: str, schema: str, unit_ms: int = 1
-) -> DataFrame:
-    """Apply ``rule`` per ``key`` to the rows of ``stream`` (``order`` and ``temperature``) in ``order``.
-
-    The watermark follows the timestamp ``clock``, ``delay`` behind its highest value.
-    """
-    columns = [*order, "temperature"]
-    kept = stream.select(key, *columns, clock.alias("_kf_clock")).withWatermark("_kf_clock", delay).select(key, *columns)
-    held = T.StructType([T.StructField(c, kept.schema[c].dataType) for c in columns])
-    return kept.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=InOrderProcessor(rule, held, order, unit_ms),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-
-
-def finish(spark: SparkSession, checkpoint: str, key: str, rule, order: Sequence[str], schema: str) -> DataFrame:
-    """What the end of the input brings: the rule's output for the rows still waiting in the
-    committed state, and for the state that they leave behind."""
-    read = spark.read.format("statestore")
-    states = read.option("stateVarName", "state").load(checkpoint).select(f"key.{key}", "value.*")
-    held = read.option("stateVarName", "held").load(checkpoint).select(f"key.{key}", "list_element.*")
-
-    def last_outputs(keys: tuple, before: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        state, outputs = None, []
-        if len(before):
-            # Whole numbers that may be missing arrive as floats.
-            state = tuple(
-                v if isinstance(f.dataType, T.DoubleType) else None if pd.isna(v) else int(v)
-                for f, v in zip(rule.state.fields, before[rule.state.names].iloc[0])
-            )
-        if len(rows):
-            state, out = rule.apply(keys[0], state, rows.sort_values(list(order), ignore_index=True))
-            outputs.append(out)
-        outputs.append(rule.end(keys[0], state))
-        return pd.concat([out for out in outputs if len(out)] or outputs[:1], ignore_index=True)
-
-    return states.groupBy(key).cogroup(held.groupBy(key)).applyInPandas(last_outputs, schema)
+    def apply(self, rows, sensors):
+        # Two rows bring the rule to a sensor's state: a rise to its last temperature where the running timer
+        # started, or a fall to it, which leaves none running.
+        running = F.col("started_at").isNotNull()
+        first = F.struct(F.lit(-2).cast("long").alias("seq"), F.when(running, float("-inf")).otherwise(float("inf")).alias("temperature"))
+        second = F.struct(F.lit(-1).cast("long").alias("seq"), F.col("temperature"))
+        before = sensors.select("id", F.coalesce("started_at", "ts").alias("ts"), F.explode(F.array(first, second)).alias("row"))
+        both = stored(rows.unionByName(before.select("id", "ts", "row.*")), "rise-rows")
+        usable = both.where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+        last = usable.groupBy("id").agg(F.max("ts").alias("ts"), F.max_by("temperature", F.struct("ts", "seq")).alias("temperature"))
+        # A timer due after the sensor's last row is still running.
+        found = rise_alerts(both, self.interval).join(last.select("id", "ts"), "id")
+        found = stored(found.withColumn("open", F.col("fired_at") > F.col("ts")), "rise-steps")
+        alerts, open_ = [found.where(is_open).select("id", "started_at", "fired_at") for is_open in ("NOT open", "open")]
+        return alerts, open_, last.join(open_.select("id", "started_at"), "id", "left")
