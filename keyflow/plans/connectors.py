@@ -96,13 +96,6 @@ def min_window_job(readings: DataFrame, out_dir: str) -> dict[str, str]:
     return {"main": f"{out_dir}/main", "late": f"{out_dir}/late"}
 
 
-def event_time_min_window_late(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the coldest-record window job and return its main output (the firings)."""
-    prepare(spark)
-    paths = min_window_job(read_readings(spark, tables_dir), new_work_dir(spark, "min-window"))
-    return spark.read.parquet(paths["main"])
-
-
 def too_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the coldest-record window job and return its side output of too-late rows."""
     prepare(spark)
@@ -136,15 +129,19 @@ def topic_filter_csv_relay(spark: SparkSession, tables_dir: str, sensor: str = "
     return _relay(spark, topic_jobs.topic_filter_csv_relay(spark, tables_dir, sensor), "sensor-csv", servers)
 
 
-def topic_event_time_min_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coldest topic reading per sensor and 15 s event-time window, with a late side output.
-
-    Firings go to the main output and records past the allowed lateness to the
-    side output ``late``; returns the main output.
-    """
+def run_topic_min_windows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the topic's coldest-record windows to ``main`` and the records too late for them to ``late``; both as written."""
     prepare(spark)
     out = new_work_dir(spark, "topic-min-window")
-    firings, late = topic_jobs.topic_min_window(spark, tables_dir)
-    files.write_table(firings, f"{out}/main")
-    files.write_table(late, f"{out}/late")
-    return spark.read.schema(topic_jobs.TOPIC_FIRINGS_SCHEMA).parquet(f"{out}/main")
+    tables = zip(("main", "late"), topic_jobs.topic_min_window(spark, tables_dir))
+    return tuple(spark.read.schema(t.schema).parquet(files.write_table(t, f"{out}/{name}")) for name, t in tables)
+
+
+def topic_event_time_min_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coldest topic reading per sensor and 15 s event-time window, with its late firings."""
+    return run_topic_min_windows(spark, tables_dir)[0]
+
+
+def topic_lateness_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic records past their window's allowed lateness, with their coordinates."""
+    return run_topic_min_windows(spark, tables_dir)[1]

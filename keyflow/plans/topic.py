@@ -113,12 +113,6 @@ def shard_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("partition", "offset", "n")
 
 
-TOPIC_FIRINGS_SCHEMA = (
-    "id STRING, window_start TIMESTAMP, emit_no INT, min_partition INT, min_offset BIGINT, "
-    "min_ts_ms BIGINT, min_temperature DOUBLE"
-)
-
-
 def topic_min_window(
     spark: SparkSession, tables_dir: str, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000
 ) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +129,7 @@ def topic_min_window(
     classified = lateness.with_lateness(good, size, delay_ms, lateness_ms, event_ms=F.col("ts_ms"), order=order)
     firings = lateness.min_window_firings(classified, order=order, fields=["partition", "offset", "ts_ms"])
     side = classified.where(F.col("class") == lateness.TOO_LATE).select(
-        "partition", "offset", "broker_time", "id", "ts_ms", "temperature"
+        "topic", "partition", "offset", "broker_time", "id", "ts_ms", "temperature"
     )
     return firings, side
 

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "keyflow" / "plans" / "sql"
-TABLES = ["readings", "sensor_lines", "sensor_topic", "text_lines", "sensor_temp"]
+TABLES = ["readings", "sensor_lines", "sensor_topic", "text_lines", "sensor_temp", "sensor_temp_copy"]
 
 
 def data_root() -> str:
