@@ -3,8 +3,8 @@
 Long strings of letters, digits and symbols are candidates. A window slides over each
 one; the Shannon entropy of its characters is kept up to date from the counts of the
 character that leaves and the one that enters. A string whose window goes above the limit
-of its character class is a secret, unless the allow list knows it or a known format
-already covers it.
+of its character class is a secret, unless the allow list knows it. Parts that a known format
+covers, and stand-ins for secrets, are taken out first, and what is left is judged by itself.
 
 Defined cases: a null text is empty; repeated rows give repeated results; matches do not
 overlap within a kind and are taken from the left; random strings over 275 characters are
@@ -29,13 +29,14 @@ RANDOM = f"{_RANDOM_CHAR}{{20,256}}(?:{_RANDOM_CHAR}{{1,19}}(?!{_RANDOM_CHAR}))?
 WINDOW = 20
 #: Bits per character that a window must exceed: hexadecimal strings, all others.
 ENTROPY_HEX, ENTROPY_ANY = 3.0, 3.7
-#: Words and paths, numbers and dates, UUIDs, and stand-ins for secrets in manuals.
+#: Words and paths, numbers and dates, and UUIDs.
 ALLOWED = [
     "^[A-Za-z+/_=-]+$",
     "^[0-9+/_=-]+$",
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    "(?i)example|placeholder|changeme|your[_-]?key|xxxxxx|012345678|abcdefgh",
 ]
+#: Stand-ins for secrets in manuals, in upper or lower case.
+STAND_INS = ["example", "placeholder", "changeme", "yourkey", "your_key", "your-key", "xxxxxx", "012345678", "abcdefgh"]
 _BLOCK = 256
 
 
@@ -102,7 +103,31 @@ def _is_random(value: Column) -> Column:
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     limit = F.when(value.rlike("^[0-9A-Fa-f]+$"), ENTROPY_HEX).otherwise(ENTROPY_ANY)
-    return F.when(allowed, False).otherwise(highest_entropy(value) > limit)
+    return F.when((F.length(value) < WINDOW) | allowed, False).otherwise(highest_entropy(value) > limit)
+
+
+def _open_parts(s: Column) -> Column:
+    """A string cut where known formats and stand-ins cover it, each covered character leaving an empty part."""
+
+    def cover(text: Column, k: Column) -> Column:
+        start, end = F.greatest(k["start"], s["start"]), F.least(k["end"], s["end"])
+        return F.overlay(text, F.repeat(F.lit(" "), end - start), start - s["start"] + 1, end - start)
+
+    known = F.filter("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    left = F.aggregate(known, s["found"], cover)
+    for word in STAND_INS:
+        left = F.regexp_replace(left, f"(?i){word}", " " * len(word))
+    return F.split(left, " ")
+
+
+def _placed(s: Column) -> Column:
+    """The parts of a string as spans of the document."""
+
+    def span(part: Column, i: Column) -> Column:
+        start = s["start"] + i + _total(F.transform(F.slice(s["parts"], F.lit(1), i), F.length))
+        return F.struct(start.alias("start"), (start + F.length(part)).alias("end"), part.alias("found"))
+
+    return F.transform(s["parts"], span)
 
 
 def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -115,10 +140,9 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
     known = F.concat(*FORMATS)
     table = table.withColumn("known", known)
 
-    def uncovered(s: Column) -> Column:
-        return ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-
-    return table.withColumn("random", F.filter("random", lambda s: _is_random(s["found"]) & uncovered(s))).drop("text", "known")
+    table = table.withColumn("random", F.transform("random", lambda s: F.struct(s["start"], _open_parts(s).alias("parts"))))
+    parts = F.flatten(F.transform("random", _placed))
+    return table.withColumn("random", F.filter(parts, lambda s: _is_random(s["found"]))).drop("text", "known")
 
 
 def span_list(kinds: list[str]) -> Column:

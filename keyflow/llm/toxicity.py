@@ -8,8 +8,9 @@ spelling and their neighbours. Forward-backward marginals then give every word o
 document a probability, the document a score, and the offending words their offsets.
 
 Defined cases: a null or empty text scores 0 and has no spans; repeated rows get the same
-score; without toxic labels every score is 0. Chains are 64 consecutive words; the whole
-text is tagged. Offsets count code points.
+score; without toxic labels every score is 0. The whole text is tagged, in chains of 64 words
+that overlap, so every word is judged with at least eight neighbours on each side. Offsets
+count code points.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from keyflow.llm.common import documents
 from keyflow.llm.quality_classifier import training_sample
 from keyflow.session import ship_package
 
-BITS, CHAIN = 20, 64
+BITS, CHAIN, MARGIN = 20, 64, 8
 _EDGE = ".,;:!?\"'()[]*#%&$"
 
 
@@ -60,10 +61,16 @@ def telling_spellings(texts: list[tuple[list[str], int]], purity: float = 0.95)
     return found
 
 
-def chains(scores: np.ndarray) -> np.ndarray:
-    """Word scores cut into rows of ``CHAIN`` words, the last filled up with harmless ones."""
-    rows = -(-len(scores) // CHAIN)
-    return np.concatenate([scores, np.full(rows * CHAIN - len(scores), -30.0)]).reshape(rows, CHAIN)
+def chains(scores: np.ndarray, margin: int = 0) -> np.ndarray:
+    """Word scores as rows of ``CHAIN`` words, filled up with harmless ones.
+
+    The first and last ``margin`` words of a row also stand inside the rows around it.
+    """
+    step = CHAIN - 2 * margin
+    rows = -(-len(scores) // step)
+    filled = np.full(rows * step + 2 * margin, -30.0)
+    filled[margin : margin + len(scores)] = scores
+    return np.lib.stride_tricks.sliding_window_view(filled, CHAIN)[::step] if rows else np.empty((0, CHAIN))
 
 
 def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,10 +108,8 @@ def fit(texts: list[tuple[list[str], int]], steps: int = 40, rate: float = 1.0)
     telling = telling_spellings(texts)
     if not telling:
         return None
-    toxic = [words for words, label in texts if label]
-    clean = [words for words, label in texts if not label][: 2 * len(toxic) + 200]
     places: dict[str, int] = {}
-    listed = [[places.setdefault(w, len(places)) for w in words] for words in toxic + clean if words]
+    listed = [[places.setdefault(w, len(places)) for w in words] for words, _ in texts if words]
     table = np.array([hashed(w) for w in places])
     marks = np.array([any(s in telling for s in spellings(w)) for w in places], float)
     ids = np.concatenate([chains(np.array(row, float)) for row in listed]).astype(int)
@@ -144,11 +149,11 @@ def tag(texts: list[str], known: WordScores, moves: np.ndarray) -> Iterator[np.n
     """Probability of every word of every text, tagged in groups of bounded size."""
     group, size = [], 0
     for i, text in enumerate(texts):
-        group.append(chains(np.array([known[w] for w in text.split()], float)))
+        group.append(chains(np.array([known[w] for w in text.split()], float), MARGIN))
         size += len(group[-1])
         if size > 8192 or i == len(texts) - 1:
             found, _ = marginals(np.concatenate(group), moves)
-            yield from (p.ravel() for p in np.split(found, np.cumsum([len(g) for g in group])[:-1]))
+            yield from (p.ravel() for p in np.split(found[:, MARGIN : CHAIN - MARGIN], np.cumsum([len(g) for g in group])[:-1]))
             group, size = [], 0
 
 
