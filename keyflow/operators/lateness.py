@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Running, running_aggregates
 from keyflow.operators.running import has_value
+from keyflow.session import stored
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
@@ -83,6 +84,36 @@ def late_row_classes(readings: DataFrame, size: int = 15, delay_ms: int = 2000,
     )
 
 
+def delay_profile(readings: DataFrame, size: int = 15) -> DataFrame:
+    """How many records need which watermark delay to be on time for their window.
+
+    One row per needed delay in whole seconds: ``cnt`` records need exactly this one,
+    ``still_late`` a longer one, which is the share ``late_share`` of all.
+    """
+    seen = running_aggregates(readings.select("seq", "ts"), [], ["seq"], [Running("_max", "max", F.col("ts"), inclusive=False)])
+    # On time means that the watermark is below the window's last millisecond.
+    last_second = F.col("ts") - F.pmod("ts", F.lit(size)) + (size - 1)
+    needed = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max") - last_second, F.lit(0)))
+    counts = stored(seen.groupBy(needed.alias("delay_s")).agg(F.count("*").alias("cnt")), "delays")
+    total = counts.agg(F.sum("cnt")).first()[0]
+    upto = running_aggregates(counts, [], ["delay_s"], [Running("_upto", "sum", F.col("cnt"))])
+    still = F.lit(total).cast("long") - F.col("_upto")
+    return upto.select("delay_s", "cnt", still.alias("still_late"), (still / F.lit(total)).alias("late_share"))
+
+
+def window_corrections(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000) -> DataFrame:
+    """Per sensor and window, the coldest record that was ``published`` and the ``right`` one.
+
+    Published is what the window's last firing gave, null if all its records came too late;
+    right counts them too. Both are structs of ``temperature, seq, ts``.
+    """
+    classified = with_lateness(readings.select("seq", "id", "ts", "temperature"), size, delay_ms, lateness_ms)
+    record = F.struct("temperature", "seq", "ts")
+    return classified.where(has_value()).groupBy("id", F.timestamp_millis("_ws").alias("window_start")).agg(
+        F.min(F.when(F.col("class") != TOO_LATE, record)).alias("published"), F.min(record).alias("right")
+    )
+
+
 def too_late_rows(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000) -> DataFrame:
     """The records that miss even the allowed lateness, all columns unchanged."""
     cols = readings.columns

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import split_drop_trailing
 from keyflow.operators.ordered import BUCKET
+from keyflow.session import stored
 
 # Rows per range when text lines are cut into ordered ranges for running counts.
 LINES_PER_RANGE = 1 << 16
@@ -65,6 +66,30 @@ def _running_count_in_ranges(toks: DataFrame) -> DataFrame:
     )
 
 
+#: Splits a line at single spaces, as a table function for SQL.
+WORDS_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION words(line STRING) RETURNS TABLE (word STRING)
+RETURN SELECT word FROM explode(split(line, ' ', -1)) AS t(word) WHERE word <> ''
+"""
+
+FILE_WORDS_SQL = """
+SELECT file_name, word, count(*) AS cnt FROM {lines}, LATERAL words(value) GROUP BY file_name, word
+"""
+
+WORD_SCORES_SQL = """
+SELECT file_name, word, cnt, files, cnt * ln((SELECT count(DISTINCT file_name) FROM {lines}) / files) AS score
+FROM {counts} JOIN (SELECT word, count(*) AS files FROM {counts} GROUP BY word) USING (word)
+"""
+
+
+def word_scores(lines: DataFrame) -> DataFrame:
+    """How characteristic each word is of each file: its count there times ln(files / files with the word)."""
+    spark = lines.sparkSession
+    spark.sql(WORDS_FUNCTION_SQL)
+    counts = stored(spark.sql(FILE_WORDS_SQL, lines=lines), "file-words")
+    return spark.sql(WORD_SCORES_SQL, lines=lines, counts=counts)
+
+
 def line_lengths(lines: DataFrame) -> DataFrame:
     """Length of every line in Unicode code points, nothing trimmed."""
     return lines.select("file_name", "line_no", F.length("value").cast("int").alias("length"))

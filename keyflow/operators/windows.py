@@ -9,7 +9,7 @@ task. Window bounds come from arithmetic on epoch seconds rather than
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Running, running_aggregates, with_order_buckets, with_previous_row
@@ -70,6 +70,17 @@ def tumbling_max_record(readings: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
+def hottest_sensors(readings: DataFrame, size: int = 10, top: int = 3) -> DataFrame:
+    """The sensors with the ``top`` highest temperatures of each window, by their hottest records.
+
+    Equal temperatures share a rank and the next rank is skipped. Spark drops lower ranks
+    before the windows are shuffled.
+    """
+    by_heat = Window.partitionBy("window_start").orderBy(F.desc("temperature"))
+    ranked = tumbling_max_record(readings, size).withColumn("rank", F.rank().over(by_heat)).where(F.col("rank") <= top)
+    return ranked.select("window_start", "rank", "id", "seq", "ts", "temperature")
+
+
 def min_record(readings: DataFrame, size: int = 15) -> DataFrame:
     """Per sensor and window, the coldest record; the earlier-arrived one wins a tie."""
     best = F.min(F.struct(F.col("temperature"), F.col("seq"), F.col("ts")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_hash_times
 from keyflow.functions.udf import register_id_hash, register_sensor_avg, sensor_avg, sensor_avg_sql
-from keyflow.operators import alerts, lateness, routing, running, text, windows
+from keyflow.operators import alerts, lateness, periods, routing, running, text, windows
 from keyflow.session import prepare
 from keyflow.sources.tables import readings as read_readings
 
@@ -154,6 +154,16 @@ def tumbling_max_record(spark: SparkSession, tables_dir: str, size: int = 10) ->
     return windows.tumbling_max_record(_readings(spark, tables_dir), size)
 
 
+def hottest_sensors_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three hottest sensors of every 10-second window."""
+    return windows.hottest_sensors(_readings(spark, tables_dir))
+
+
+def hot_periods(spark: SparkSession, tables_dir: str, limit: float = 30.0) -> DataFrame:
+    """When and for how long each sensor stayed above ``limit``."""
+    return periods.hot_periods(_readings(spark, tables_dir), limit)
+
+
 def event_time_min_record(spark: SparkSession, tables_dir: str, size: int = 15) -> DataFrame:
     return windows.min_record(_readings(spark, tables_dir), size)
 
@@ -182,6 +192,11 @@ def late_row_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_row_classes(_readings(spark, tables_dir))
 
 
+def watermark_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many readings would be late under each watermark delay."""
+    return lateness.delay_profile(_readings(spark, tables_dir))
+
+
 def too_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.too_late_rows(_readings(spark, tables_dir))
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import alerts, lateness
+from keyflow.functions.text import trim_blanks
+from keyflow.operators import alerts, lateness, periods
+from keyflow.operators.asof import latest_before
 from keyflow.plans.lines import parsed_lines
-from keyflow.session import new_work_dir, prepare
+from keyflow.session import new_work_dir, prepare, stored
 from keyflow.sinks import files
+from keyflow.sinks.archive import archive_hours, open_archive
 from keyflow.sinks.stores import VersionedTable
-from keyflow.sources.parsing import decode_topic, dedupe_records
+from keyflow.sources.parsing import decode_topic, dedupe_records, good_topic_readings
 from keyflow.sources.tables import readings, sensor_temp, sensor_topic, table_path
 
 #: Seconds beyond this do not fit 64 bits as milliseconds.
@@ -107,3 +110,83 @@ def sensor_temp_copy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = spark.read.schema(changes.schema).parquet(f"{out}/changes")
     target.merge(changes.select("id", F.col("new_temp").alias("temp")))
     return changes
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jump and rise alerts of a sensor at most a minute apart, reported as one incident."""
+    prepare(spark)
+    rows = readings(spark, tables_dir)
+    return periods.incidents(alerts.jump_alerts(rows, carry=("seq", "ts")), alerts.rise_alerts(rows))
+
+
+def inventory(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per sensor of any source, with its rows in each; every source has a column ``id``.
+
+    Ids that differ only in letter case or in spaces and tabs around them name one sensor;
+    ``spellings`` lists them as found.
+    """
+    ids = None
+    for name, rows in sources.items():
+        part = rows.select("id", *[F.lit(int(name == other)).cast("long").alias(other) for other in sources])
+        ids = part if ids is None else ids.unionByName(part)
+    sums = [F.sum(name).alias(name) for name in sources]
+    by_id = ids.groupBy("id").agg(*sums)
+    return by_id.groupBy(F.lower(trim_blanks("id")).alias("sensor")).agg(F.sort_array(F.collect_list("id")).alias("spellings"), *sums)
+
+
+def sensor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensors of the readings, landed files, topic and database table side by side."""
+    prepare(spark)
+    return inventory({
+        "readings": readings(spark, tables_dir),
+        "file_lines": parsed_lines(spark, tables_dir).where(F.col("reason").isNull()),
+        "topic_records": good_topic_readings(sensor_topic(spark, tables_dir)),
+        "stored_rows": sensor_temp(spark, tables_dir),
+    })
+
+
+def readings_in_force(records: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every decoded topic record with its sensor's latest usable reading at or before it, of any age."""
+    usable = rows.where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    # A reading's second counts from its first millisecond on; division rounds towards zero.
+    second = F.expr("ts_ms div 1000 - if(ts_ms % 1000 < 0, 1, 0)")
+    asks = records.select("topic", "partition", "offset", "id", "ts_ms", "temperature", second.alias("second"))
+    found = latest_before(asks, usable, "id", "second", ["ts", "seq"], ["seq", "ts", "temperature"])
+    match = [F.col(f"match.{c}").alias(f"ref_{c}") for c in ("seq", "ts", "temperature")]
+    return found.select(*asks.columns[:-1], *match, (F.col("temperature") - F.col("match.temperature")).alias("diff"))
+
+
+def topic_asof_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every topic record with the stored reading in force at its time."""
+    prepare(spark)
+    return readings_in_force(good_topic_readings(sensor_topic(spark, tables_dir)), readings(spark, tables_dir))
+
+
+def correct_windows(rows: DataFrame, out_dir: str) -> tuple[DataFrame, VersionedTable]:
+    """Publish the coldest record of every window, then correct the table by the records that came too late.
+
+    Returns the corrections and the corrected table ``id, window_start, seq, ts, temperature``.
+    """
+    both = stored(lateness.window_corrections(rows), "windows")
+    table = VersionedTable(f"{out_dir}/published", ["id", "window_start"])
+    table.merge(both.where(F.col("published").isNotNull()).select("id", "window_start", "published.seq", "published.ts", "published.temperature"))
+    changed = both.where(~F.col("published.seq").eqNullSafe(F.col("right.seq"))).select(
+        "id", "window_start", F.col("published.seq").alias("published_seq"), F.col("published.temperature").alias("published_temperature"),
+        "right.seq", "right.ts", "right.temperature",
+    )
+    table.merge(changed.select("id", "window_start", "seq", "ts", "temperature"))
+    return changed, table
+
+
+def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windows whose published coldest reading was wrong, with the right one."""
+    prepare(spark)
+    return correct_windows(readings(spark, tables_dir), new_work_dir(spark, "window-corrections"))[0]
+
+
+def hourly_csv_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all readings as CSV files by hour and read the archive back."""
+    prepare(spark)
+    root = new_work_dir(spark, "csv-archive")
+    archive_hours(readings(spark, tables_dir), root)
+    return open_archive(spark, root, "reading_archive")

@@ -21,6 +21,12 @@ def word_count_running_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.running_word_count(text_lines(spark, tables_dir))
 
 
+def file_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of every file with its count there and how characteristic it is of the file."""
+    prepare(spark)
+    return text.word_scores(text_lines(spark, tables_dir))
+
+
 def line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length of every text line in code points."""
     prepare(spark)
