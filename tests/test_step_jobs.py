@@ -8,7 +8,7 @@ import pytest
 
 from keyflow.plans.event_time_streams import line_min_windows
 from keyflow.session import prepare
-from keyflow.sources.replay import replay_stream
+from keyflow.sources.replay import offset_key, replay_stream
 from keyflow.sources.tables import READINGS_SCHEMA, SENSOR_TOPIC_SCHEMA
 from keyflow.streaming.event_time import ColdestWindows, Sessions, Trends, WindowReport
 from keyflow.streaming.stepwise import outputs_of, run_steps
@@ -157,7 +157,8 @@ def test_window_report_does_not_depend_on_how_partitions_are_read(spark, reading
     if orders == ["1", "0"]:
         ends = [{"1": 200}, {"1": 5000}, {"1": 5000, "0": 90}, {"0": 5000, "1": 5000}]
     for end in ends:
-        run_steps(job, [replay_stream(spark, path, SENSOR_TOPIC_SCHEMA, "offset", "partition", end=end)], out)
+        end = {offset_key("t", int(p)): offset for p, offset in end.items()}
+        run_steps(job, [replay_stream(spark, path, SENSOR_TOPIC_SCHEMA, "offset", ["topic", "partition"], end=end)], out)
     found = outputs_of(spark, job, out)
 
     windows, late, mark = {}, 0, -math.inf

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from keyflow.plans import streams
 from keyflow.session import new_work_dir
 from keyflow.sources.landed import landed_lines
+from keyflow.sources.replay import replay_steps
 from keyflow.streaming import jobs
 
 SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
@@ -34,6 +35,17 @@ def test_partitions_resume_at_their_own_offsets(spark):
     assert {tuple(r) for r in got.groupBy("partition").agg(F.count("*"), F.max("n")).collect()} == {(0, 400, 400), (1, 400, 400)}
 
 
+def test_topics_keep_offsets_of_their_own(spark):
+    """Two topics share partition numbers and offsets; steps of 40 rows deliver every record once."""
+    work = new_work_dir(spark, "topics")
+    rows = records(spark, 0, 0, 100, 12)
+    rows.unionAll(rows.where("offset < 60").withColumn("topic", F.lit('other "topic"'))).write.parquet(f"{work}/topic")
+    for part in replay_steps(spark, f"{work}/topic", SCHEMA, "offset", f"{work}/checkpoint", ["topic", "partition"], rows=40):
+        jobs.append_to_table(part, f"{work}/out", f"{work}/checkpoint")
+    got = spark.read.schema(SCHEMA).parquet(f"{work}/out")
+    assert {tuple(r) for r in got.groupBy("topic").agg(F.count("*"), F.count_distinct("offset")).collect()} == {("sensor-readings", 100, 100), ('other "topic"', 60, 60)}
+
+
 def test_old_files_and_names_with_spaces(spark):
     work = new_work_dir(spark, "landing")
     folder = f"{work}/files".replace("file:", "", 1)
