@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.plans.streams import _readings_steps, _topic_steps
 from keyflow.session import new_work_dir, prepare
 from keyflow.sinks import topic as topic_sink
+from keyflow.sources.landed import numbered_lines
 from keyflow.sources.parsing import parse_lines
 from keyflow.sources.tables import sensor_topic
 from keyflow.streaming.event_time import ColdestWindows, Sessions, Trends, WindowReport
@@ -36,17 +37,19 @@ def event_time_min_window_late(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def line_min_windows(spark: SparkSession, lines: Iterable[DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """The same windows over streams of raw lines (``file_name, line_no, value, arrived_at``), parsed on the way.
+    """The same windows over streams of raw lines, parsed on the way.
 
-    Lines that do not parse are skipped.
+    The lines are those of :func:`keyflow.sources.landed.landed_rows`, or numbered ones (``file_name,
+    line_no, value, arrived_at``). Lines that do not parse are skipped.
     """
     record = "arrival BIGINT, file_name STRING, line_no BIGINT, ts BIGINT"
     job = ColdestWindows(order=LINE_ORDER, fields=("file_name", "line_no", "ts"), record=record)
 
-    def parsed(part: DataFrame) -> DataFrame:
+    def parsed(batch: DataFrame) -> DataFrame:
+        part = batch if "line_no" in batch.columns else numbered_lines(batch)
         return parse_lines(part).where(F.col("reason").isNull()).withColumn("arrival", F.unix_micros("arrived_at"))
 
-    run_steps(job, map(parsed, lines), out_dir)
+    run_steps(job, lines, out_dir, parsed)
     return outputs_of(spark, job, out_dir)
 
 

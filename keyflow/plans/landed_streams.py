@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.text import tokens
-from keyflow.session import prepare
-from keyflow.sources.landed import landed_lines
+from keyflow.session import prepare, scratch_tables
+from keyflow.sources.landed import landed_rows, numbered_lines
 from keyflow.sources.parsing import parse_lines
 from keyflow.streaming import jobs
+from keyflow.streaming.arrival import ArrivalJumps, RunningCounts
+from keyflow.streaming.stepwise import outputs_of, run_steps
 
 READINGS_COLUMNS = ["file_name", "line_no", "id", "ts", "temperature"]
 
-# Files per micro-batch: bounds how many rows of one sensor or word a stateful
-# processor receives at once, however much has landed.
+# Files per micro-batch: bounds how much a stop can undo, however much has landed.
 FILES_PER_BATCH = 1000
 
 
@@ -31,20 +32,21 @@ def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, max_files_pe
     batch, overwriting that batch's folder if the batch is replayed.
     """
     prepare(spark)
-    parsed = parse_lines(landed_lines(spark, landing_dir, max_files_per_trigger))
     tables = f"{out_dir}/tables"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-        # Only a replay of this same batch finds the folder; it replaces what that attempt wrote.
-        (
-            batch.select(*READINGS_COLUMNS, "value", "reason", status.alias("status"))
-            .write.mode("overwrite")
-            .partitionBy("status")
-            .parquet(f"{tables}/batch={batch_id}")
-        )
-
-    jobs.for_each_batch(parsed, write, f"{out_dir}/checkpoint")
+        with scratch_tables():
+            # Only a replay of this same batch finds the folder; it replaces what that attempt wrote.
+            (
+                parse_lines(numbered_lines(batch))
+                .select(*READINGS_COLUMNS, "value", "reason", status.alias("status"))
+                .write.mode("overwrite")
+                .partitionBy("status")
+                .parquet(f"{tables}/batch={batch_id}")
+            )
+
+    jobs.for_each_batch(landed_rows(spark, landing_dir, max_files_per_trigger), write, f"{out_dir}/checkpoint")
     return tables
 
 
@@ -64,31 +66,30 @@ def run_line_jump_alerts(
     out_dir: str,
     threshold: float = 10.0,
     max_files_per_trigger: int = FILES_PER_BATCH,
-) -> str:
+) -> DataFrame:
     """Parse landed lines as a stream and raise jump alerts in arrival order.
 
     Arrival order is (arrived_at, file_name, line_no); the previous temperature
-    per sensor is kept in state across batches and restarts.
+    per sensor is kept across batches and restarts. Returns all alerts so far.
     """
     prepare(spark)
-    jobs.use_rocksdb_state(spark)
-    good = parse_lines(landed_lines(spark, landing_dir, max_files_per_trigger)).where(F.col("reason").isNull())
-    alerts = jobs.jump_alerts(
-        good, order=("arrived_at", "file_name", "line_no"), carry=("file_name", "line_no"), threshold=threshold
-    )
-    jobs.append_to_table(alerts, f"{out_dir}/alerts", f"{out_dir}/checkpoint")
-    return f"{out_dir}/alerts"
+    carry = "file_name STRING, line_no BIGINT"
+    job = ArrivalJumps("position", f"position BIGINT, {carry}", carry, threshold)
+
+    def good(batch: DataFrame) -> DataFrame:
+        return parse_lines(numbered_lines(batch)).where(F.col("reason").isNull())
+
+    run_steps(job, [landed_rows(spark, landing_dir, max_files_per_trigger)], out_dir, good)
+    return outputs_of(spark, job, out_dir)["alerts"]
 
 
 def run_word_count(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = FILES_PER_BATCH
-) -> str:
-    """Running count of every word over landed text files, in (file_name, line_no, pos) order."""
+) -> DataFrame:
+    """Running count of every word over landed text files, in order of arrival, line and position; all rows so far."""
     prepare(spark)
-    jobs.use_rocksdb_state(spark)
-    toks = tokens(landed_lines(spark, landing_dir, max_files_per_trigger)).select("file_name", "line_no", "pos", "word")
-    counts = jobs.sharded_running_count(
-        toks, "word", ["file_name", "line_no", "pos"], ["file_name", "line_no", "pos", "word"], "running_count"
-    )
-    jobs.append_to_table(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint")
-    return f"{out_dir}/counts"
+    record = "file_name STRING, line_no BIGINT, pos INT, word STRING"
+    job = RunningCounts(record, ["word"], ["position", "pos"], "running_count")
+    lines = landed_rows(spark, landing_dir, max_files_per_trigger)
+    run_steps(job, [lines], out_dir, lambda batch: tokens(numbered_lines(batch)))
+    return outputs_of(spark, job, out_dir)["counts"]

@@ -26,9 +26,9 @@ def csv_table(spark: SparkSession, path: str, schema: str, view: str | None = No
 
 def text_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files under ``path`` with file name and 1-based line number."""
-    from keyflow.sources.landed import landed_lines
+    from keyflow.sources.landed import landed_rows, numbered_lines
 
-    return landed_lines(spark, path, streaming=False)
+    return numbered_lines(landed_rows(spark, path, streaming=False)).drop("position")
 
 
 def kafka_stream(

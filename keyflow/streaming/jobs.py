@@ -8,19 +8,11 @@ output by batch id so a replayed batch overwrites instead of duplicating.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyflow.streaming.processors import (
-    STATE_STORE_PROVIDER,
-    JumpAlertProcessor,
-    RunningCountProcessor,
-    ShardedJumpAlertProcessor,
-    ShardedRunningCountProcessor,
-)
+from keyflow.streaming.processors import STATE_STORE_PROVIDER
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -66,88 +58,3 @@ def for_each_batch(
         stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(output_mode),
         timeout,
     )
-
-
-def jump_alerts(
-    stream: DataFrame,
-    key: str = "id",
-    order: Sequence[str] = ("seq",),
-    carry: Sequence[str] = ("seq",),
-    threshold: float = 10.0,
-    shards: int | None = 256,
-) -> DataFrame:
-    """Jump alerts on a stream, with the previous value per key kept in state.
-
-    With ``shards`` the keys are grouped into hash shards that each keep their
-    keys' previous values in a map (no group to set up per key); without, each key
-    is a group of its own.
-    """
-    cols = list(dict.fromkeys([*order, *carry, key, "temperature"]))
-    kept = stream.where(F.col("temperature").isNotNull()).select(*cols)
-    fields = {f.name: f.dataType for f in kept.schema.fields}
-    schema = T.StructType(
-        [T.StructField(c, fields[c]) for c in carry]
-        + [
-            T.StructField(key, T.StringType()),
-            T.StructField("previous_temperature", T.DoubleType()),
-            T.StructField("temperature", T.DoubleType()),
-        ]
-    )
-    if shards:
-        sharded = kept.withColumn("_kf_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)))
-        return sharded.groupBy("_kf_shard").transformWithStateInPandas(
-            statefulProcessor=ShardedJumpAlertProcessor(key, order, carry, threshold),
-            outputStructType=schema,
-            outputMode="Append",
-            timeMode="None",
-        )
-    return kept.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=JumpAlertProcessor(key, order, carry, threshold),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def running_count(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], name: str = "n"
-) -> DataFrame:
-    """1, 2, 3, ... per key in ``order`` on a stream, continuing across batches and restarts."""
-    fields = {f.name: f.dataType for f in stream.schema.fields}
-    schema = T.StructType([T.StructField(c, fields[c]) for c in carry] + [T.StructField(name, T.LongType())])
-    cols = list(dict.fromkeys([*keys, *order, *carry]))
-    return (
-        stream.select(*cols)
-        .groupBy(*keys)
-        .transformWithStateInPandas(
-            statefulProcessor=RunningCountProcessor(keys, order, carry, name),
-            outputStructType=schema,
-            outputMode="Append",
-            timeMode="None",
-        )
-    )
-
-
-def sharded_running_count(
-    stream: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], name: str = "n", shards: int = 256
-) -> DataFrame:
-    """1, 2, 3, ... per string key in ``order``, for streams with very many small keys.
-
-    Keys are grouped into ``shards`` hash shards, each keeping its keys' counts in a
-    map, which saves the set-up of a group per key and batch.
-    """
-    fields = {f.name: f.dataType for f in stream.schema.fields}
-    schema = T.StructType([T.StructField(c, fields[c]) for c in carry] + [T.StructField(name, T.LongType())])
-    cols = list(dict.fromkeys([key, *order, *carry]))
-    shard = F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).alias("_kf_shard")
-    return (
-        stream.select(*cols, shard)
-        .groupBy("_kf_shard")
-        .transformWithStateInPandas(
-            statefulProcessor=ShardedRunningCountProcessor(key, order, carry, name),
-            outputStructType=schema,
-            outputMode="Append",
-            timeMode="None",
-        )
-    )
-

@@ -15,7 +15,7 @@ other query; nothing is gathered per key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +74,20 @@ def state_after(spark: SparkSession, job: StepJob, out_dir: str, batch_id: int)
     return {name: _table(spark, f"{out_dir}/state/{name}/batch={batch_id}", schema) for name, schema in job.state.items()}
 
 
-def run_steps(job: StepJob, streams: Iterable[DataFrame], out_dir: str) -> None:
-    """Work off ``streams`` one after the other, each to its end; run again with ``out_dir`` to go on after a stop."""
+def run_steps(
+    job: StepJob, streams: Iterable[DataFrame], out_dir: str, prepared: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Work off ``streams`` one after the other, each to its end; run again with ``out_dir`` to go on after a stop.
+
+    ``prepared`` turns each micro-batch into the rows that the job takes, where a stream cannot.
+    """
     kept: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch_tables():
-            outputs, state = job.step(batch, state_after(spark, job, out_dir, batch_id - 1))
+            rows = prepared(batch) if prepared else batch
+            outputs, state = job.step(rows, state_after(spark, job, out_dir, batch_id - 1))
             # Only a replay of this same batch finds the folders; it replaces what that attempt wrote.
             for name, table in outputs.items():
                 table.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")

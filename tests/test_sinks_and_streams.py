@@ -121,8 +121,8 @@ def test_jump_alert_stream_resumes_without_loss_or_repeats(spark):
     out = scratch()
     streams.run_jump_alerts(spark, tables, out)
     _write_readings(src, "part-1.parquet", second)  # more readings arrive after a stop
-    path = streams.run_jump_alerts(spark, tables, out)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("seq", "id", "previous_temperature", "temperature").collect())
+    alerts = streams.run_jump_alerts(spark, tables, out)
+    got = sorted(tuple(r) for r in alerts.select("seq", "id", "previous_temperature", "temperature").collect())
     assert got == [(3, "a", 10.0, 25.0), (5, "a", 25.0, 14.0), (6, "b", 1.0, 12.0)]
 
 
@@ -146,8 +146,7 @@ def test_rise_alert_stream_keeps_timers_across_restarts(spark):
     out = scratch()
     streams.run_rise_alerts(spark, tables, out)
     _write_readings(src, "part-1.parquet", [(4, "f", 11, 3.0), (5, "f", 20, 4.0), (6, "d", 5, 19.0)])
-    path = streams.run_rise_alerts(spark, tables, out)
-    fired = spark.read.parquet(path).unionByName(streams.pending_rise_timers(spark, out))
+    fired = streams.run_rise_alerts(spark, tables, out)
     assert sorted(tuple(r) for r in fired.collect()) == [("f", 0, 10), ("f", 11, 21)]
 
 
@@ -164,8 +163,8 @@ def test_running_word_count_stream_resumes(spark):
     with open(os.path.join(landing, "b.txt"), "w") as fh:
         fh.write("to be\n\n")
     os.utime(os.path.join(landing, "b.txt"), (2_000_000_000, 2_000_000_000))
-    path = landed_streams.run_word_count(spark, landing, out)
-    got = sorted((r["file_name"], r["line_no"], r["pos"], r["word"], r["running_count"]) for r in spark.read.parquet(path).collect())
+    counts = landed_streams.run_word_count(spark, landing, out)
+    got = sorted((r["file_name"], r["line_no"], r["pos"], r["word"], r["running_count"]) for r in counts.collect())
     assert got == [
         ("a.txt", 1, 1, "to", 1), ("a.txt", 1, 2, "be", 1), ("a.txt", 1, 3, "", 1), ("a.txt", 1, 4, "or", 1),
         ("a.txt", 2, 1, "not", 1), ("a.txt", 2, 2, "to", 2), ("a.txt", 2, 3, "be", 2),
@@ -180,6 +179,6 @@ def test_jump_stream_keeps_nan_as_previous_across_batches(spark):
     out = scratch()
     streams.run_jump_alerts(spark, tables, out)
     _write_readings(src, "part-1.parquet", [(3, "a", 2, 40.0), (4, "a", 3, 55.0)])
-    path = streams.run_jump_alerts(spark, tables, out)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("seq", "previous_temperature", "temperature").collect())
+    alerts = streams.run_jump_alerts(spark, tables, out)
+    got = sorted(tuple(r) for r in alerts.select("seq", "previous_temperature", "temperature").collect())
     assert got == [(4, 40.0, 55.0)]

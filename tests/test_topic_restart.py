@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyflow.plans import streams
 from keyflow.session import new_work_dir
-from keyflow.sources.landed import landed_lines
+from keyflow.sources.landed import landed_rows
 from keyflow.sources.replay import replay_steps
 from keyflow.streaming import jobs
 
@@ -30,8 +30,7 @@ def test_partitions_resume_at_their_own_offsets(spark):
     records(spark, 0, 1000, 1300, 12).unionAll(records(spark, 1, 0, 50, 6)).write.parquet(table)
     streams.run_shard_counts(spark, work, f"{work}/out")
     records(spark, 0, 1300, 1400, 13).unionAll(records(spark, 1, 50, 400, 7)).write.mode("append").parquet(table)
-    path = streams.run_shard_counts(spark, work, f"{work}/out")
-    got = spark.read.schema("partition INT, offset BIGINT, n BIGINT").parquet(path)
+    got = streams.run_shard_counts(spark, work, f"{work}/out")
     assert {tuple(r) for r in got.groupBy("partition").agg(F.count("*"), F.max("n")).collect()} == {(0, 400, 400), (1, 400, 400)}
 
 
@@ -57,7 +56,7 @@ def test_old_files_and_names_with_spaces(spark):
         os.utime(os.path.join(folder, name), (stamp, stamp))
 
     def ingest():
-        jobs.append_to_table(landed_lines(spark, folder), f"{work}/lines", f"{work}/checkpoint")
+        jobs.append_to_table(landed_rows(spark, folder), f"{work}/lines", f"{work}/checkpoint")
         return {r[0] for r in spark.read.parquet(f"{work}/lines").select("file_name").collect()}
 
     land("new.txt", 1_790_000_000)
