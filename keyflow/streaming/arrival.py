@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import with_row_number
-from keyflow.session import stored
 from keyflow.streaming.in_order import JumpAlerts
 from keyflow.streaming.stepwise import StepJob
 
@@ -32,9 +31,9 @@ class RunningCounts(StepJob):
         before = state["totals"].select(*[F.col(key).alias(f"_of_{key}") for key in self.keys], "seen")
         same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in self.keys])
         count = F.col("_in_batch") + F.coalesce("seen", F.lit(0))
-        found = stored(numbered.join(before, same, "left").select(*self.columns, count.alias(self.name)), "running-counts")
-        seen = found.select(*self.keys, F.col(self.name).alias("seen")).unionByName(state["totals"])
-        return {"counts": found}, {"totals": seen.groupBy(*self.keys).agg(F.max("seen").alias("seen"))}
+        found = numbered.join(before, same, "left").select(*self.columns, count.alias(self.name))
+        seen = batch.select(*self.keys, F.lit(1).cast("long").alias("seen")).unionByName(state["totals"])
+        return {"counts": found}, {"totals": seen.groupBy(*self.keys).agg(F.sum("seen").alias("seen"))}
 
 
 class ArrivalJumps(JumpAlerts):
