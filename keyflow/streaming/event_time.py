@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -87,26 +87,45 @@ class ColdestWindows(StepJob):
         return {"main": state["windows"].where("n_fired = 0").select(*self._firing(F.lit(1)))}
 
 
-def merge_sessions(gap: int, key: tuple, events: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-    """Work off a sensor's events in arrival order; gives its sessions and the events that were late."""
-    open_ = held[["first_ts", "last_ts", "cnt", "n_valid", "total"]].values.tolist()
-    done: list[list[int]] = []
-    late: list[int] = []
-    columns = ["seq", "ts", "_wm", "cnt", "n_valid", "total"]
-    for seq, ts, wm, cnt, n_valid, total in events.sort_values("seq")[columns].itertuples(index=False, name=None):
-        done += [s for s in open_ if (s[1] + gap) * 1000 <= wm]
-        open_ = [s for s in open_ if (s[1] + gap) * 1000 > wm]
-        near = [s for s in open_ if s[0] - gap <= ts <= s[1] + gap]
-        if not near and (ts + gap) * 1000 <= wm:
-            late.append(seq)
-            continue
-        all_ = [*near, [ts, ts, cnt, n_valid, total]]
-        merged = [min(s[0] for s in all_), max(s[1] for s in all_), *[sum(s[i] for s in all_) for i in (2, 3, 4)]]
-        open_ = [s for s in open_ if s not in near] + [merged]
-    id_ = key[0]
-    rows = [(id_, None, *s) for s in done + open_] + [(id_, seq, 0, 0, 0, 0, 0) for seq in late]
-    out = pd.DataFrame(rows, columns=["id", "late_seq", "first_ts", "last_ts", "cnt", "n_valid", "total"])
-    return out.astype({"late_seq": "Int64"})
+def merge_sessions(gap: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Work off events sorted by sensor and arrival; gives each sensor's sessions and the events that were late.
+
+    Only the open sessions of one sensor are held at a time. Sessions left open by earlier batches come
+    as events of their own length, before the sensor's new ones.
+    """
+    sensor, open_, rows = None, [], []
+    columns = ["id", "seq", "first_ts", "last_ts", "_wm", "cnt", "n_valid", "total"]
+
+    def found() -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["id", "late_seq", "first_ts", "last_ts", "cnt", "n_valid", "total"])
+        return out.astype({"late_seq": "Int64"})
+
+    for batch in batches:
+        for id_, seq, first, last, wm, *counts in zip(*[batch[c].tolist() for c in columns]):
+            if id_ != sensor:
+                rows += [(sensor, None, *s) for s in open_]
+                sensor, open_ = id_, []
+            if len(open_) == 1 and open_[0][0] - gap <= last and first <= open_[0][1] + gap and (open_[0][1] + gap) * 1000 > wm:
+                # By far the most events go on with the one session of their sensor.
+                s = open_[0]
+                open_ = [[min(s[0], first), max(s[1], last), s[2] + counts[0], s[3] + counts[1], s[4] + counts[2]]]
+                continue
+            rows += [(id_, None, *s) for s in open_ if (s[1] + gap) * 1000 <= wm]
+            open_ = [s for s in open_ if (s[1] + gap) * 1000 > wm]
+            near = [s for s in open_ if s[0] - gap <= last and first <= s[1] + gap]
+            if not near and (last + gap) * 1000 <= wm:
+                rows.append((id_, seq, 0, 0, 0, 0, 0))
+                continue
+            all_ = [*near, [first, last, *counts]]
+            merged = [min(s[0] for s in all_), max(s[1] for s in all_), *[sum(s[i] for s in all_) for i in (2, 3, 4)]]
+            open_ = [s for s in open_ if s not in near] + [merged]
+        if len(rows) > 10_000:
+            yield found()
+            rows = []
+    rows += [(sensor, None, *s) for s in open_]
+    # An empty frame would lose its column types, so none is yielded.
+    if rows:
+        yield found()
 
 
 class Sessions(StepJob):
@@ -148,10 +167,18 @@ class Sessions(StepJob):
 
         gap = self.gap
 
-        def merge(key: tuple, new: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-            return merge_sessions(gap, key, new, held)
+        def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return merge_sessions(gap, batches)
 
-        folded = events.groupBy("id").cogroup(state["sessions"].groupBy("id")).applyInPandas(merge, self.FOLDED)
+        held = state["sessions"].select(
+            "id", F.lit(0).alias("turn"), F.lit(0).cast("long").alias("seq"), "first_ts", "last_ts",
+            F.lit(-(1 << 62)).alias("_wm"), "cnt", "n_valid", "total",
+        )
+        new = events.select(
+            "id", F.lit(1).alias("turn"), "seq", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "_wm", "cnt", "n_valid", "total"
+        )
+        in_turn = new.unionByName(held).repartition("id").sortWithinPartitions("id", "turn", "seq")
+        folded = in_turn.mapInPandas(merge, self.FOLDED)
         folded = stored(folded, "session-steps")
         late = marked.join(folded.where("late_seq IS NOT NULL").select(F.col("late_seq").alias("seq")), "seq", "left_semi")
         sessions = folded.where("late_seq IS NULL").drop("late_seq")
