@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyflow.operators.ordered import BUCKET, Running, running_aggregates, with_order_buckets, with_previous_row
+from keyflow.operators.ordered import BUCKET, WHOLE, Running, all_whole, running_aggregates, with_order_buckets, with_previous_row
 
 # The rise rule's initial "last temperature" is the smallest positive double.
 MIN_POSITIVE_DOUBLE = 4.9e-324
@@ -43,98 +42,68 @@ def rise_alerts(readings: DataFrame, interval: int = 10, key: str = "id") -> Dat
     the pending one, an equal reading changes nothing. Pending timers fire at the
     end of input. Returns (key, started_at, fired_at).
 
-    A strict fall always clears the timer, so rows split into segments that each
-    start at a fall. Segments are found with a skew-safe lag; the timer chain
-    inside a segment is a fold over rows sorted by (key, segment, ts, seq),
-    streamed through ``mapInPandas`` with constant state, so no group is ever
-    collected. The only link between segments is whether the last timer of a
-    segment is due by the time of the next segment's first row, which is joined
-    in as a column before the fold.
+    The timer chain is a fold over a sensor's rises and falls in order, streamed through
+    ``mapInPandas`` with constant state, so no group is ever collected. Rows are shuffled once.
+    A strict fall always clears the timer, so a sensor too large for one task is split into
+    segments that each end with a fall; only the rows of such sensors are shuffled again.
     """
     usable = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")).select(
         "seq", key, "ts", "temperature"
     )
-    # Both ordered scans below run in (ts, seq) order and share one bucketing.
+    # Both ordered scans of large sensors run in (ts, seq) order and share one bucketing.
     usable = with_order_buckets(usable, "ts", [key])
-    paired = with_previous_row(usable, [key], ["ts", "seq"], ["temperature"], name="_prev")
-    prev = F.coalesce(F.col("_prev.temperature"), F.lit(MIN_POSITIVE_DOUBLE))
-    cur = F.col("temperature")
-    marked = paired.select(
-        key,
-        "ts",
-        "seq",
-        BUCKET,
-        F.when(cur > prev, 1).when(cur < prev, -1).otherwise(0).alias("_dir"),
-    )
-    # Segment number: count of falls up to and including the row.
-    segs = running_aggregates(
-        marked,
-        [key],
-        ["ts", "seq"],
-        [Running("_seg", "sum", F.when(F.col("_dir") < 0, 1).otherwise(0).cast("long"))],
-    )
-    # Time of the first row of the next segment (the fall that may cancel the last timer).
-    starts = segs.where(F.col("_dir") < 0).select(
-        key, (F.col("_seg") - 1).alias("_seg"), F.col("ts").alias("_next_fall_ts")
-    )
-    with_next = segs.join(starts, on=[key, "_seg"], how="left")
-
-    schema = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField("started_at", T.LongType()),
-            T.StructField("fired_at", T.LongType()),
-        ]
-    )
+
+    def direction(previous: Column) -> Column:
+        prev, cur = F.coalesce(previous, F.lit(MIN_POSITIVE_DOUBLE)), F.col("temperature")
+        return F.when(cur > prev, 1).when(cur < prev, -1).otherwise(0).alias("_dir")
 
     def fold(batches):
         import pandas as pd
 
-        current = None  # (key, seg)
-        pending = None  # due time of the running timer
-        started = None
-        next_fall = None
-        out_k, out_s, out_f = [], [], []
-
-        def close():
-            if pending is not None and (next_fall is None or next_fall >= pending):
-                out_k.append(current[0])
-                out_s.append(started)
-                out_f.append(pending)
-
+        current = None  # (key, segment)
+        started = None  # start of the running timer
+        rows = []
         for pdf in batches:
-            keys = pdf[key].tolist()
-            segs_ = pdf["_seg"].tolist()
-            tss = pdf["ts"].tolist()
-            dirs = pdf["_dir"].tolist()
-            falls = pdf["_next_fall_ts"].tolist()
-            for k, s, t, d, nf in zip(keys, segs_, tss, dirs, falls):
+            for k, s, t, d in zip(*[pdf[c].tolist() for c in (key, "_seg", "ts", "_dir")]):
                 if (k, s) != current:
-                    if current is not None:
-                        close()
-                    current = (k, s)
-                    pending = None
+                    if started is not None:
+                        rows.append((current[0], started, started + interval))
+                    current, started = (k, s), None
+                if started is not None and started + interval <= t:
+                    rows.append((k, started, started + interval))
                     started = None
-                    next_fall = None if pd.isna(nf) else int(nf)
-                if pending is not None and pending <= t:
-                    out_k.append(k)
-                    out_s.append(started)
-                    out_f.append(pending)
-                    pending = None
-                if d > 0 and pending is None:
-                    pending = t + interval
+                if d < 0:
+                    started = None
+                elif started is None:
                     started = t
-            if len(out_k) > 10000:
-                yield pd.DataFrame({key: out_k, "started_at": out_s, "fired_at": out_f})
-                out_k, out_s, out_f = [], [], []
-        if current is not None:
-            close()
+            if len(rows) > 10000:
+                yield pd.DataFrame(rows, columns=[key, "started_at", "fired_at"])
+                rows = []
+        if started is not None:
+            rows.append((current[0], started, started + interval))
         # An empty frame would lose its column types, so none is yielded.
-        if out_k:
-            yield pd.DataFrame({key: out_k, "started_at": out_s, "fired_at": out_f})
-
-    ordered = with_next.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "ts", "seq")
-    return ordered.select(key, "_seg", "ts", "_dir", "_next_fall_ts").mapInPandas(fold, schema)
+        if rows:
+            yield pd.DataFrame(rows, columns=[key, "started_at", "fired_at"])
+
+    def timers(moves: DataFrame) -> DataFrame:
+        return moves.where("_dir <> 0").select(key, "_seg", "ts", "_dir").mapInPandas(
+            fold, f"`{key}` STRING, started_at BIGINT, fired_at BIGINT"
+        )
+
+    whole = usable.where(F.col(BUCKET) == WHOLE).drop(BUCKET).repartition(key)
+    previous = F.lag("temperature").over(Window.partitionBy(key).orderBy("ts", "seq"))
+    moves = whole.select(key, "ts", "seq", direction(previous), F.lit(0).cast("long").alias("_seg"))
+    found = timers(moves.sortWithinPartitions(key, "ts", "seq"))
+    if all_whole(usable):
+        return found
+
+    paired = with_previous_row(usable.where(F.col(BUCKET) != WHOLE), [key], ["ts", "seq"], ["temperature"], name="_prev")
+    marked = paired.select(key, "ts", "seq", BUCKET, direction(F.col("_prev.temperature")))
+    # A segment's number is the count of falls before it, so a fall belongs to the segment that it ends.
+    falls = Running("_falls", "sum", F.when(F.col("_dir") < 0, 1).otherwise(0).cast("long"), inclusive=False)
+    segments = running_aggregates(marked, [key], ["ts", "seq"], [falls]).withColumn("_seg", F.coalesce("_falls", F.lit(0)))
+    moves = segments.where("_dir <> 0").repartition(key, "_seg").sortWithinPartitions(key, "_seg", "ts", "seq")
+    return found.unionByName(timers(moves))
 
 
 def event_time_timers(readings: DataFrame, delay: int = 10, key: str = "id") -> DataFrame:

@@ -83,7 +83,7 @@ def with_order_buckets(
         large = stored(large, "large-keys")
     n, lowest, highest = large.agg(F.sum("_kf_rows"), F.min("_kf_lo"), F.max("_kf_hi")).first()
     if not n:
-        return df.withColumn(BUCKET, F.lit(WHOLE).cast("long"))
+        return df.select("*", F.lit(WHOLE).cast("long").alias(BUCKET, metadata={"whole": True}))
     size = max(rows_per_bucket, -(-n // max_buckets))
 
     # The tables joined here hold a few rows per bucket; Spark picks the join by their stored size.
@@ -110,6 +110,11 @@ def with_order_buckets(
     return out.select(*df.columns, F.coalesce("_kf_at", F.lit(WHOLE)).cast("long").alias(BUCKET))
 
 
+def all_whole(df: DataFrame) -> bool:
+    """Whether :func:`with_order_buckets` found no key to cut."""
+    return bool(df.schema[BUCKET].metadata.get("whole"))
+
+
 def _partial(kind: str, expr: Column) -> Column:
     """The aggregate function of a running kind (sum, max or min)."""
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](expr)
@@ -168,7 +173,11 @@ def running_aggregates(
         *[F.col(c).alias(f"_kf_of_{c}") for c in part],
         *[_partial(spec.kind, F.col(col)).over(before).alias(f"{col}_carry") for col, spec in totals_of.values()],
     )
-    if not keys:
+    if keys and not all_whole(data):
+        # A row per bucket. Stored, its size is known before the rows are planned, so they are
+        # not shuffled for this join but only for the window below.
+        carries = stored(carries, "carries")
+    elif not keys:
         # At most max_buckets rows: small by construction.
         carries = F.broadcast(carries)
     out = data.join(carries, _same_keys(part, "_kf_of_"), "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.ordered import Running, running_aggregates, with_order_buckets, with_previous_row
 from keyflow.operators.routing import is_high
 from keyflow.operators.running import has_value
+from keyflow.session import stored
 
 
 def hot_periods(readings: DataFrame, limit: float = 30.0) -> DataFrame:
@@ -49,8 +50,8 @@ def incidents(jumps: DataFrame, rises: DataFrame, gap: int = 60) -> DataFrame:
         rises.select("id", F.col("fired_at").alias("at"), none.alias("jumps"), one.alias("rises"), F.lit(None).cast("double").alias("max_jump"))
     )
     counts = [F.sum("jumps").alias("jumps"), F.sum("rises").alias("rises"), F.max("max_jump").alias("max_jump")]
-    # One row per moment, so that the order within a sensor is unique.
-    moments = with_order_buckets(both.groupBy("id", "at").agg(*counts), "at", ["id"])
+    # One row per moment, so that the order within a sensor is unique. Stored, as the steps below read it more than once.
+    moments = with_order_buckets(stored(both.groupBy("id", "at").agg(*counts), "alert-moments"), "at", ["id"])
     paired = with_previous_row(moments, ["id"], ["at"], [], name="_prev")
     follows = F.coalesce(F.col("at") - F.col("_prev._o0") <= gap, F.lit(False))
     starts = paired.withColumn("_new", F.when(follows, 0).otherwise(1).cast("long")).drop("_prev")
