@@ -71,7 +71,7 @@ def sensor_health(rows: DataFrame) -> DataFrame:
 
     one = F.lit(1)
     parts = part(distinct, cnt=F.col("n"), unusable=F.when(unusable, F.col("n")).otherwise(0), resends=F.col("n") - 1, ts=F.col("ts"))
-    parts = parts.unionByName(part(lateness.too_late_rows(rows), too_late=one))
+    parts = parts.unionByName(part(lateness.too_late_rows(rows.select("seq", "id", "ts")), too_late=one))
     parts = parts.unionByName(part(alerts.jump_alerts(rows), jumps=one)).unionByName(part(alerts.rise_alerts(rows), rises=one))
     sums = [F.sum(name).alias(name) for name in parts.columns if name not in ("id", "ts")]
     return parts.groupBy("id").agg(*sums, F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
