@@ -66,10 +66,11 @@ def _running_count_in_ranges(toks: DataFrame) -> DataFrame:
     )
 
 
-#: Splits a line at single spaces, as a table function for SQL.
+#: Splits a line at single spaces, as a table function for SQL. Empty words are filtered out inside the
+#: call: with a WHERE clause Spark would join the words back to their lines instead of exploding each line.
 WORDS_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION words(line STRING) RETURNS TABLE (word STRING)
-RETURN SELECT word FROM explode(split(line, ' ', -1)) AS t(word) WHERE word <> ''
+RETURN SELECT word FROM explode(filter(split(line, ' ', -1), w -> w <> '')) AS t(word)
 """
 
 FILE_WORDS_SQL = """
