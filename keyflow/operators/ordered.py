@@ -10,8 +10,9 @@ The functions here cut such keys, and only those, into ranges ("buckets"):
    totals gives every bucket the aggregate of all earlier ones (its "carry").
 3. A window over (key, bucket) adds the running value inside the bucket to the carry.
 
-The rows are shuffled once, for that last window. Only cut keys have totals, so their
-table does not grow with the number of keys; where no key is cut, the optimizer removes it.
+The rows are shuffled once, for that last window, into as many tasks as their number asks for.
+Only cut keys have totals, so their table does not grow with the number of keys; where no key
+is cut, the optimizer removes it.
 
 ``with_recent_rows`` builds on the exact per-key row number from the same scan
 to give bounded look-back frames (previous row, last n rows) across bucket
@@ -37,6 +38,8 @@ WHOLE = -1
 # the most buckets a scan will use. A key's carry window sees at most MAX_BUCKETS rows.
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
+# Rows of a task on average, once there are more of them than the cluster's cores take at a time.
+ROWS_PER_TASK = 1 << 19
 # Rows per look-back block: a block's window partition holds at most this many
 # rows plus the copied tail of the previous block.
 BLOCK_ROWS = 1 << 16
@@ -78,12 +81,18 @@ def with_order_buckets(
     """
     value = F.col(order_col).cast("double")
     summary = [F.count(F.lit(1)).alias("_kf_rows"), F.min(value).alias("_kf_lo"), F.max(value).alias("_kf_hi")]
-    large = df.groupBy(*[F.col(k).alias(f"_kf_of_{k}") for k in keys]).agg(*summary).where(F.col("_kf_rows") > rows_per_bucket)
+    is_large = F.col("_kf_rows") > rows_per_bucket
+    sizes = df.groupBy(*[F.col(k).alias(f"_kf_of_{k}") for k in keys]).agg(*summary).withColumn("_kf_large", is_large)
     if keys:
-        large = stored(large, "large-keys")
-    n, lowest, highest = large.agg(F.sum("_kf_rows"), F.min("_kf_lo"), F.max("_kf_hi")).first()
+        # A row for every large key, and one for all the others.
+        named = [F.when(F.col("_kf_large"), F.col(f"_kf_of_{k}")).alias(f"_kf_of_{k}") for k in keys]
+        ends = [F.sum("_kf_rows").alias("_kf_rows"), F.min("_kf_lo").alias("_kf_lo"), F.max("_kf_hi").alias("_kf_hi")]
+        sizes = stored(sizes.groupBy("_kf_large", *named).agg(*ends), "key-sizes")
+    of_large = [F.when(F.col("_kf_large"), F.col(c)) for c in ("_kf_rows", "_kf_lo", "_kf_hi")]
+    rows, n, lowest, highest = sizes.agg(F.sum("_kf_rows"), F.sum(of_large[0]), F.min(of_large[1]), F.max(of_large[2])).first()
     if not n:
-        return df.select("*", F.lit(WHOLE).cast("long").alias(BUCKET, metadata={"whole": True}))
+        return df.select("*", F.lit(WHOLE).cast("long").alias(BUCKET, metadata={"whole": True, "rows": rows or 0}))
+    large = sizes.where("_kf_large").drop("_kf_large")
     size = max(rows_per_bucket, -(-n // max_buckets))
 
     # The tables joined here hold a few rows per bucket; Spark picks the join by their stored size.
@@ -107,7 +116,7 @@ def with_order_buckets(
     rows_before = F.sum("_kf_rows").over(earlier) - F.col("_kf_rows")
     buckets = found.withColumn("_kf_at", F.floor(rows_before / size)).drop("_kf_rows", "_kf_lo", "_kf_hi")
     out = placed.join(buckets, _same_keys([*keys, *slices], "_kf_of_"), "left")
-    return out.select(*df.columns, F.coalesce("_kf_at", F.lit(WHOLE)).cast("long").alias(BUCKET))
+    return out.select(*df.columns, F.coalesce("_kf_at", F.lit(WHOLE)).cast("long").alias(BUCKET, metadata={"rows": rows}))
 
 
 def all_whole(df: DataFrame) -> bool:
@@ -115,6 +124,20 @@ def all_whole(df: DataFrame) -> bool:
     return bool(df.schema[BUCKET].metadata.get("whole"))
 
 
+def _dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out the rows by key and bucket, to more tasks the more rows there are.
+
+    The session's number of shuffle partitions is fixed, so with it alone tasks would grow with
+    the table. Tables that suit it are left to Spark, and rows that are dealt out stay where they are.
+    """
+    known = df.schema[BUCKET].metadata
+    tasks = -(-known.get("rows", 0) // ROWS_PER_TASK)
+    part = [*keys] if all_whole(df) else [*keys, BUCKET]
+    if not part or tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(tasks, *part).withMetadata(BUCKET, {**known, "rows": 0})
+
+
 def _partial(kind: str, expr: Column) -> Column:
     """The aggregate function of a running kind (sum, max or min)."""
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](expr)
@@ -180,7 +203,7 @@ def running_aggregates(
     elif not keys:
         # At most max_buckets rows: small by construction.
         carries = F.broadcast(carries)
-    out = data.join(carries, _same_keys(part, "_kf_of_"), "left")
+    out = _dealt(data.join(carries, _same_keys(part, "_kf_of_"), "left"), keys)
     for spec in specs:
         col, _ = totals_of[(spec.kind, str(spec.expr))]
         frame = upto if spec.inclusive else inside.rowsBetween(Window.unboundedPreceding, -1)

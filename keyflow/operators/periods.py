@@ -7,10 +7,10 @@ so a sensor with very many rows is spread over many tasks, and so is a stretch t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import Running, running_aggregates, with_order_buckets, with_previous_row
+from keyflow.operators.ordered import BUCKET, Running, running_aggregates, with_order_buckets, with_previous_row
 from keyflow.operators.routing import is_high
 from keyflow.operators.running import has_value
 from keyflow.session import stored
@@ -22,17 +22,29 @@ def hot_periods(readings: DataFrame, limit: float = 30.0) -> DataFrame:
     Null and NaN temperatures are passed over. ``ended_at`` is the time of the first reading
     at or below the limit after the run, null while the sensor is still hot.
     """
-    rows = readings.where(has_value()).select("seq", "id", "ts", "temperature", is_high(limit).alias("_hot"))
+    rows = with_order_buckets(readings.where(has_value()).select("seq", "id", "ts", "temperature"), "ts", ["id"])
+    hot, order = is_high(limit), ["ts", "seq"]
     # A run and the reading that ends it have the same number of cool readings before them.
-    cool = F.when(F.col("_hot"), 0).otherwise(1).cast("long")
-    numbered = running_aggregates(rows, ["id"], ["ts", "seq"], [Running("_run", "sum", cool, inclusive=False)])
-    hot = F.col("_hot")
-    runs = numbered.groupBy("id", F.coalesce("_run", F.lit(0)).alias("_run")).agg(
-        F.min(F.when(hot, F.struct("ts", "seq"))).alias("_first"),
+    cool = F.when(hot, 0).otherwise(1).cast("long")
+    numbered = running_aggregates(rows, ["id"], order, [Running("_run", "sum", cool, inclusive=False)])
+    marked = numbered.withColumn("_after_hot", F.lag(hot).over(Window.partitionBy("id", BUCKET).orderBy(*order)))
+    # Cool readings after cool ones belong to no run. What came before a bucket is not known here.
+    near = marked.where(hot | F.coalesce("_after_hot", F.lit(True)))
+    starts = hot & ~F.coalesce("_after_hot", F.lit(False))
+    # First the part of each run inside a bucket, where its rows are, so that only runs are shuffled.
+    parts = near.groupBy("id", BUCKET, F.coalesce("_run", F.lit(0)).alias("_run")).agg(
+        F.max(F.when(starts, F.col("ts"))).alias("ts"),
+        F.max(F.when(starts, F.col("seq"))).alias("seq"),
         F.min(F.when(~hot, F.col("ts"))).alias("ended_at"),
         F.count_if(hot).alias("cnt"),
         F.max(F.when(hot, F.col("temperature"))).alias("peak"),
     )
+    runs = parts.groupBy("id", "_run").agg(
+        F.min(F.when(F.col("cnt") > 0, F.struct("ts", "seq"))).alias("_first"),
+        F.min("ended_at").alias("ended_at"),
+        F.sum("cnt").alias("cnt"),
+        F.max("peak").alias("peak"),
+    )
     return runs.where(F.col("cnt") > 0).select(
         F.col("_first.seq").alias("first_seq"), "id", F.col("_first.ts").alias("started_at"), "ended_at", "cnt", "peak"
     )
