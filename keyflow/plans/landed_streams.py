@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.text import tokens
-from keyflow.session import prepare, scratch_tables
+from keyflow.session import prepare, scratch_tables, stored
 from keyflow.sources.landed import landed_rows, numbered_lines
 from keyflow.sources.parsing import parse_lines
 from keyflow.streaming import jobs
@@ -91,5 +91,10 @@ def run_word_count(
     record = "file_name STRING, line_no BIGINT, pos INT, word STRING"
     job = RunningCounts(record, ["word"], ["position", "pos"], "running_count")
     lines = landed_rows(spark, landing_dir, max_files_per_trigger)
-    run_steps(job, [lines], out_dir, lambda batch: tokens(numbered_lines(batch)))
+
+    def words(batch: DataFrame) -> DataFrame:
+        # Stored, so that the lines are numbered once for all steps of the count.
+        return tokens(stored(numbered_lines(batch).select("file_name", "line_no", "value", "position"), "numbered-lines"))
+
+    run_steps(job, [lines], out_dir, words)
     return outputs_of(spark, job, out_dir)["counts"]

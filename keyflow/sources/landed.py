@@ -30,6 +30,9 @@ def landed_rows(
     if streaming:
         # A file counts as new until the checkpoint lists it, whatever its modification time.
         reader = reader.schema("value STRING").option("maxFileAge", "36500d")
+        # Every micro-batch looks up its files again, by default with a task for each file.
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        spark.conf.set(setting, str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)))
     # Paths come percent-encoded, but a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root = landing_dir.rstrip("/").split("/")[-1]

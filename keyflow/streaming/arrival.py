@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import with_row_number
+from keyflow.operators.ordered import Running, running_aggregates
 from keyflow.streaming.in_order import JumpAlerts
 from keyflow.streaming.stepwise import StepJob
 
@@ -27,11 +25,13 @@ class RunningCounts(StepJob):
         self.state = {"totals": ", ".join(f"{key} {types[key]}" for key in keys) + ", seen BIGINT"}
 
     def step(self, batch, state):
-        numbered = with_row_number(batch, self.keys, self.order, "_in_batch")
-        before = state["totals"].select(*[F.col(key).alias(f"_of_{key}") for key in self.keys], "seen")
-        same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in self.keys])
-        count = F.col("_in_batch") + F.coalesce("seen", F.lit(0))
-        found = numbered.join(before, same, "left").select(*self.columns, count.alias(self.name))
+        # A key's count so far is a row without a place, which stands before all rows of the batch. No
+        # table of all keys has to reach every task for it.
+        rows = batch.withColumns({"seen": F.lit(1).cast("long"), "_arrived": F.lit(True)})
+        rows = rows.unionByName(state["totals"], allowMissingColumns=True)
+        order = [self.order[0], "_arrived", *self.order[1:]]
+        counted = running_aggregates(rows, self.keys, order, [Running("_count", "sum", F.col("seen"))])
+        found = counted.where("_arrived").select(*self.columns, F.col("_count").alias(self.name))
         seen = batch.select(*self.keys, F.lit(1).cast("long").alias("seen")).unionByName(state["totals"])
         return {"counts": found}, {"totals": seen.groupBy(*self.keys).agg(F.sum("seen").alias("seen"))}
 
