@@ -39,7 +39,7 @@ WHOLE = -1
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
 # Rows of a task on average, once there are more of them than the cluster's cores take at a time.
-ROWS_PER_TASK = 1 << 19
+ROWS_PER_TASK = 1 << 18
 # Rows per look-back block: a block's window partition holds at most this many
 # rows plus the copied tail of the previous block.
 BLOCK_ROWS = 1 << 16

@@ -159,7 +159,9 @@ def readings_in_force(records: DataFrame, rows: DataFrame) -> DataFrame:
 def topic_asof_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare every topic record with the stored reading in force at its time."""
     prepare(spark)
-    return readings_in_force(good_topic_readings(sensor_topic(spark, tables_dir)), readings(spark, tables_dir))
+    records = good_topic_readings(sensor_topic(spark, tables_dir)).select("topic", "partition", "offset", "id", "ts_ms", "temperature")
+    # Stored, as the search reads them several times and redeliveries take a shuffle to find.
+    return readings_in_force(stored(records, "topic-readings"), readings(spark, tables_dir))
 
 
 def correct_windows(rows: DataFrame, out_dir: str) -> tuple[DataFrame, VersionedTable]:

@@ -1,10 +1,13 @@
 """What the jobs over sensor histories shuffle; all rows are made up for the test."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from keyflow.operators import ordered
 from keyflow.operators.periods import hot_periods
-from keyflow.sources.tables import READINGS_SCHEMA
+from keyflow.plans.reports import topic_asof_readings
+from keyflow.sources.tables import READINGS_SCHEMA, SENSOR_TOPIC_SCHEMA
 
 
 def made_up(spark):
@@ -29,3 +32,13 @@ def test_hot_periods_sort_readings_once(spark):
     """Readings are reduced to periods without a sort before the parts of the periods are put together."""
     plan = hot_periods(made_up(spark))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan[: plan.index("Window")]
+
+
+def test_topic_records_are_decoded_once(spark, tmp_path):
+    """The search for readings goes over the records several times, but redeliveries are found only once."""
+    made_up(spark).write.parquet(f"{tmp_path}/readings.parquet")
+    record = (None, bytearray(b"s1,20500,21.5"), "t", 0, 7, datetime(2024, 1, 1), 0)
+    spark.createDataFrame([record, record], SENSOR_TOPIC_SCHEMA).write.parquet(f"{tmp_path}/sensor_topic.parquet")
+    found = topic_asof_readings(spark, str(tmp_path))
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("t", 0, 7, "s1", 20500, 21.5, 36, 18, 28.0, -6.5)]
