topic_lateness_side_output: records are deduplicated and classified once

Symptom: topic_lateness_side_output shuffled about ten times the bytes of the topic it reads.
Evidence: Three stages shuffled all records to drop redeliveries: one to count rows for the watermark scan and one for each of the two outputs. The watermark scan itself ran once per output.
Fix: The decoded records and the classified ones are each stored once and removed when both outputs are written. Both outputs are still written in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1109 -> 460 s, shuffle 3.14 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.27 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5352 -> 1393 s, shuffle 18.79 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 7.44 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1101 -> 331 s, shuffle 3.14 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.27 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.numbers import shortest_text
 from keyflow.operators import lateness, routing
 from keyflow.plans import topic as topic_jobs
-from keyflow.session import new_work_dir, prepare
+from keyflow.session import new_work_dir, prepare, scratch_tables
 from keyflow.sinks import files
 from keyflow.sinks import topic as topic_sink
 from keyflow.sinks.stores import TableDocumentIndex, TableHashStore, latest_entries
@@ -133,8 +133,9 @@ def run_topic_min_windows(spark: SparkSession, tables_dir: str) -> tuple[DataFra
     """Write the topic's coldest-record windows to ``main`` and the records too late for them to ``late``; both as written."""
     prepare(spark)
     out = new_work_dir(spark, "topic-min-window")
-    tables = zip(("main", "late"), topic_jobs.topic_min_window(spark, tables_dir))
-    return tuple(spark.read.schema(t.schema).parquet(files.write_table(t, f"{out}/{name}")) for name, t in tables)
+    with scratch_tables():
+        tables = zip(("main", "late"), topic_jobs.topic_min_window(spark, tables_dir))
+        return tuple(spark.read.schema(t.schema).parquet(files.write_table(t, f"{out}/{name}")) for name, t in tables)
 
 
 def topic_event_time_min_window(spark: SparkSession, tables_dir: str) -> DataFrame:

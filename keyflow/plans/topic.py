@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.numbers import shortest_text
 from keyflow.operators import alerts, lateness
 from keyflow.operators.ordered import with_row_number
-from keyflow.session import prepare
+from keyflow.session import prepare, stored
 from keyflow.sources.parsing import decode_topic, dedupe_records, good_topic_readings
 from keyflow.sources.tables import sensor_topic
 
@@ -123,15 +123,19 @@ def topic_min_window(
     ``delay_ms``) advances after every record. Returns (firings, too-late side
     output): a window fires once with its on-time records, then again for every
     late record; records past the allowed lateness go only to the side output.
+
+    The scan for the watermark reads the decoded records several times and both outputs
+    read the classified ones, so each of the two tables is stored.
     """
-    good = _good(spark, tables_dir).withColumn("_arrival", F.unix_micros("broker_time"))
+    columns = ["topic", "partition", "offset", "broker_time", "id", "ts_ms", "temperature"]
+    good = stored(_good(spark, tables_dir).select(*columns), "topic-readings")
     order = ["_arrival", "partition", "offset"]
-    classified = lateness.with_lateness(good, size, delay_ms, lateness_ms, event_ms=F.col("ts_ms"), order=order)
-    firings = lateness.min_window_firings(classified, order=order, fields=["partition", "offset", "ts_ms"])
-    side = classified.where(F.col("class") == lateness.TOO_LATE).select(
-        "topic", "partition", "offset", "broker_time", "id", "ts_ms", "temperature"
+    classified = lateness.with_lateness(
+        good.withColumn("_arrival", F.unix_micros("broker_time")), size, delay_ms, lateness_ms, event_ms=F.col("ts_ms"), order=order
     )
-    return firings, side
+    classified = stored(classified, "topic-lateness")
+    firings = lateness.min_window_firings(classified, order=order, fields=["partition", "offset", "ts_ms"])
+    return firings, classified.where(F.col("class") == lateness.TOO_LATE).select(*columns)
 
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_time", "value", "reason"]
